@@ -3,7 +3,9 @@
 from epiflow.functions.parsing import (
     comma_fields,
     day_number,
+    evaluated_once,
     field,
+    field_count,
     monday_on_or_before,
     quoted_csv_fields,
     strict_day,
@@ -15,7 +17,9 @@ from epiflow.functions.text import location_key
 __all__ = [
     "comma_fields",
     "day_number",
+    "evaluated_once",
     "field",
+    "field_count",
     "location_key",
     "monday_on_or_before",
     "quoted_csv_fields",

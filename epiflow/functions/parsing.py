@@ -25,12 +25,26 @@ def _col(c: Column | str) -> Column:
 def comma_fields(line: Column | str) -> Column:
     """Split at every comma, quotes being ordinary text, and drop trailing empty fields.
 
-    ``"a,b,,"`` gives ``["a", "b"]``; a line made only of commas gives an empty array.
+    ``"a,b,,"`` gives ``["a", "b"]``. A line made only of commas gives ``[""]``; use
+    ``field_count`` for the number of fields, which is 0 there.
     """
-    trimmed = F.regexp_replace(_col(line), ",+$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, ",", -1)
-    )
+    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1)
+
+
+def field_count(fields: Column) -> Column:
+    """Number of fields of a ``comma_fields`` array (0 for a line made only of commas)."""
+    return F.when((F.size(fields) == 1) & (F.get(fields, 0) == ""), F.lit(0)).otherwise(F.size(fields))
+
+
+def evaluated_once(**columns: Column) -> Column:
+    """A generator yielding one row with the given columns, each evaluated once per input row.
+
+    Spark substitutes a projected expression into every filter and projection that reads
+    it, so an expensive parse read in several places would run several times. Columns
+    produced by a generator are not substituted: use ``df.select("*", evaluated_once(...))``
+    to compute parsed fields once and let later filters read the stored values.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
 
 
 def quoted_csv_fields(line: Column | str) -> Column:

@@ -17,12 +17,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.functions import field, strict_day, whole_number
 from epiflow.operators.population import per_million, share_if_small
 from epiflow.operators.ranges import validate_range
 from epiflow.schema import AGGREGATE_LOCATIONS, COVERAGE
 from epiflow.sinks import write_tsv, write_tuples
-from epiflow.sources.lines import parse_population_lines, with_report_fields
+from epiflow.sources.lines import parse_population_lines, report_fields
 
 
 def total_cases_from_lines(
@@ -36,17 +35,18 @@ def total_cases_from_lines(
     whole-number third field; without ``include_aggregates``, World and International lines
     are left out. Returns ``location, total_cases``.
     """
-    f = F.col("fields")
-    day = strict_day(field(f, 1))
-    cases = whole_number(field(f, 3))
-    cond = (F.size(f) == 4) & day.between(F.lit(coverage[0]), F.lit(coverage[1])) & cases.isNotNull()
+    cond = (
+        (F.col("n_fields") == 4)
+        & F.col("date").between(F.lit(coverage[0]), F.lit(coverage[1]))
+        & F.col("new_cases").isNotNull()
+    )
     if not include_aggregates:
-        cond = cond & ~field(f, 2).isin(*AGGREGATE_LOCATIONS)
+        cond = cond & ~F.col("location").isin(*AGGREGATE_LOCATIONS)
     return (
-        with_report_fields(lines)
+        report_fields(lines)
         .where(cond)
-        .groupBy(field(f, 2).alias("location"))
-        .agg(F.sum(cases).alias("total_cases"))
+        .groupBy("location")
+        .agg(F.sum("new_cases").alias("total_cases"))
     )
 
 
@@ -56,25 +56,25 @@ def deaths_between_from_lines(lines: DataFrame, first: dt.date, last: dt.date) -
     A line counts with at least 4 fields, a real day in ``first..last`` and a whole-number
     fourth field. Returns ``location, total_deaths``.
     """
-    f = F.col("fields")
-    day = strict_day(field(f, 1))
-    deaths = whole_number(field(f, 4))
-    cond = (F.size(f) >= 4) & day.between(F.lit(first), F.lit(last)) & deaths.isNotNull()
+    cond = (
+        (F.col("n_fields") >= 4)
+        & F.col("date").between(F.lit(first), F.lit(last))
+        & F.col("new_deaths").isNotNull()
+    )
     return (
-        with_report_fields(lines)
+        report_fields(lines)
         .where(cond)
-        .groupBy(field(f, 2).alias("location"))
-        .agg(F.sum(deaths).alias("total_deaths"))
+        .groupBy("location")
+        .agg(F.sum("new_deaths").alias("total_deaths"))
     )
 
 
 def _counted_cases(lines: DataFrame) -> DataFrame:
-    f = F.col("fields")
-    cases = whole_number(field(f, 3))
+    """Lines with at least 3 fields and whole-number cases; the date is not read."""
     return (
-        with_report_fields(lines)
-        .where((F.size(f) >= 3) & cases.isNotNull())
-        .select(field(f, 2).alias("location"), cases.alias("cases"))
+        report_fields(lines)
+        .where((F.col("n_fields") >= 3) & F.col("new_cases").isNotNull())
+        .select("location", F.col("new_cases").alias("cases"))
     )
 
 

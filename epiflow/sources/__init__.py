@@ -6,7 +6,7 @@ from epiflow.sources.lines import (
     population_line_fields,
     read_text_lines,
     rejected_report_lines,
-    with_report_fields,
+    report_fields,
 )
 from epiflow.sources.tables import (
     case_reports,
@@ -31,7 +31,7 @@ __all__ = [
     "read_table",
     "read_text_lines",
     "rejected_report_lines",
+    "report_fields",
     "report_lines",
     "table_path",
-    "with_report_fields",
 ]

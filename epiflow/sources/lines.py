@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.functions import comma_fields, field, quoted_csv_fields, strict_day, whole_number
+from epiflow.functions import (
+    comma_fields,
+    evaluated_once,
+    field,
+    field_count,
+    quoted_csv_fields,
+    strict_day,
+    whole_number,
+)
 from epiflow.schema import POPULATION_HEADER_FIRST_FIELD, REPORT_HEADER_FIRST_FIELD
 
 
@@ -24,17 +32,48 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_report_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (comma split, trailing empties dropped) and keep only data lines.
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread raw lines over every core before CPU-bound parsing, when they arrive in fewer
+    partitions than the session has cores (a single unsplittable file, say).
 
-    Blank lines and header lines, whose first field is exactly ``date``, are dropped.
+    A large input already split into many partitions is returned as it is, so at scale no
+    shuffle is added. Rows are placed by a hash of their own values, which keeps the
+    placement deterministic when a task is retried without sorting the input first.
     """
-    fields = comma_fields("line")
-    return (
-        lines.where(F.col("line") != "")
-        .withColumn("fields", fields)
-        .where(F.coalesce(field(F.col("fields"), 1) != REPORT_HEADER_FIRST_FIELD, F.lit(True)))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, *[F.col(c) for c in lines.columns])
+    return lines
+
+
+def report_fields(lines: DataFrame) -> DataFrame:
+    """Data lines of raw report files with their fields parsed once.
+
+    Blank lines and header lines (first field exactly ``date``) are dropped. Each remaining
+    line keeps its columns and gains ``n_fields`` (fields after a comma split with trailing
+    empty fields dropped), ``date`` (field 1 when a real day written yyyy-MM-dd),
+    ``location`` (field 2 as is), ``new_cases`` and ``new_deaths`` (fields 3 and 4 when
+    64-bit whole numbers); a value that does not parse is NULL.
+
+    The split and the typed values are produced by generators, so each is computed once
+    per line however many filters and aggregations read it afterwards.
+    """
+    split = spread_for_parsing(lines.where(F.col("line") != "")).select(
+        "*", evaluated_once(fields=comma_fields("line"))
+    )
+    data = split.where(F.coalesce(F.get("fields", 0) != REPORT_HEADER_FIRST_FIELD, F.lit(True)))
+    f = F.col("fields")
+    typed = data.select(
+        "*",
+        evaluated_once(
+            n_fields=field_count(f).cast("int"),
+            date=strict_day(field(f, 1)),
+            location=field(f, 2),
+            new_cases=whole_number(field(f, 3)),
+            new_deaths=whole_number(field(f, 4)),
+        ),
     )
+    return typed.drop("fields")
 
 
 def parse_report_lines(lines: DataFrame) -> DataFrame:
@@ -44,25 +83,18 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     is; ``new_cases``/``new_deaths`` are fields 3 and 4 when whole numbers. Anything else is
     NULL. Nothing is trimmed, re-cased or deduplicated; re-sent files give their own rows.
     """
-    f = F.col("fields")
-    return with_report_fields(lines).select(
-        "source_file",
-        "line_no",
-        strict_day(field(f, 1)).alias("date"),
-        field(f, 2).alias("location"),
-        whole_number(field(f, 3)).alias("new_cases"),
-        whole_number(field(f, 4)).alias("new_deaths"),
-        F.size(f).cast("int").alias("n_fields"),
+    return report_fields(lines).select(
+        "source_file", "line_no", "date", "location", "new_cases", "new_deaths", "n_fields"
     )
 
 
-def rejection_reason(fields: Column) -> Column:
-    """The first failed check of a report line, or NULL when it passes all of them."""
+def rejection_reason() -> Column:
+    """The first failed check of a parsed report line, or NULL when it passes all of them."""
     return (
-        F.when(F.size(fields) != 4, F.lit("field_count"))
-        .when(strict_day(field(fields, 1)).isNull(), F.lit("bad_date"))
-        .when(whole_number(field(fields, 3)).isNull(), F.lit("bad_cases"))
-        .when(whole_number(field(fields, 4)).isNull(), F.lit("bad_deaths"))
+        F.when(F.col("n_fields") != 4, F.lit("field_count"))
+        .when(F.col("date").isNull(), F.lit("bad_date"))
+        .when(F.col("new_cases").isNull(), F.lit("bad_cases"))
+        .when(F.col("new_deaths").isNull(), F.lit("bad_deaths"))
     )
 
 
@@ -72,8 +104,8 @@ def rejected_report_lines(lines: DataFrame) -> DataFrame:
     Checks in order: exactly 4 fields, a strict date, whole-number cases, whole-number deaths.
     """
     return (
-        with_report_fields(lines)
-        .select("source_file", "line_no", "line", rejection_reason(F.col("fields")).alias("reason"))
+        report_fields(lines)
+        .select("source_file", "line_no", "line", rejection_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
