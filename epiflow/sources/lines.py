@@ -23,12 +23,21 @@ from epiflow.schema import POPULATION_HEADER_FIRST_FIELD, REPORT_HEADER_FIRST_FI
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file, or of every file in a folder, with the file each came from.
+    """Lines of a text file, or of every file in a folder, with where each line came from.
 
-    Works with any Hadoop file system URI. Returns ``source_file, line``.
+    Works with any Hadoop file system URI. Returns ``source_file, line_no, line`` where
+    ``line_no`` orders the lines of the input as they stand in their files: a struct of the
+    file path, the start of the file split and an id that grows along each split. It is
+    not a line count, but later lines always compare greater, which is what "later lines
+    supersede earlier ones" needs.
     """
+    position = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
     return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("source_file"), position.alias("line_no"), F.col("value").alias("line")
     )
 
 
