@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiflow.operators.population import share_if_small
+from epiflow.session import cut_lineage
+
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """One row per file: ``source_file, received_at, n_lines, h1, h2``."""
@@ -29,33 +32,35 @@ def resent_files(lines: DataFrame) -> DataFrame:
 
     Ties in arrival go to the smallest path in byte order. Returns
     ``source_file, original_file, n_lines`` for every file except the originals.
+
+    The candidate list (one row per suspected copy) is materialized once in the checkpoint
+    folder. Only the lines of candidate files and of their originals enter the exact check,
+    and the check joins on ``(file, line_no)``, so even a very large file spreads over many
+    tasks.
     """
     prints = file_fingerprints(lines)
     groups = prints.groupBy("n_lines", "h1", "h2").agg(
         F.min(F.struct("received_at", "source_file")).alias("first"),
         F.count(F.lit(1)).alias("n_files"),
     ).where(F.col("n_files") >= 2)
-    candidates = prints.join(groups, ["n_lines", "h1", "h2"], "inner").select(
-        "source_file",
-        F.col("first.source_file").alias("original_file"),
-        "n_lines",
-    ).where(F.col("source_file") != F.col("original_file"))
-
-    copy_lines = lines.select("source_file", "line_no", F.col("line").alias("copy_line"))
-    orig_lines = lines.select(
-        F.col("source_file").alias("original_file"), "line_no", F.col("line").alias("orig_line")
+    candidates = cut_lineage(
+        prints.join(groups, ["n_lines", "h1", "h2"], "inner")
+        .select("source_file", F.col("first.source_file").alias("original_file"), "n_lines")
+        .where(F.col("source_file") != F.col("original_file"))
+    )
+
+    copy_lines = lines.select("source_file", "line_no", F.col("line").alias("copy_line")).join(
+        share_if_small(candidates), "source_file", "inner"
+    )
+    originals = candidates.select(F.col("original_file").alias("source_file")).distinct()
+    orig_lines = (
+        lines.join(share_if_small(originals), "source_file", "left_semi")
+        .select(F.col("source_file").alias("original_file"), "line_no", F.col("line").alias("orig_line"))
     )
+    differs = F.col("orig_line").isNull() | (F.col("orig_line") != F.col("copy_line"))
     checked = (
-        candidates.join(copy_lines, "source_file", "inner")
-        .join(orig_lines, ["original_file", "line_no"], "left_outer")
+        copy_lines.join(orig_lines, ["original_file", "line_no"], "left_outer")
         .groupBy("source_file", "original_file", "n_lines")
-        .agg(
-            F.count(
-                F.when(
-                    F.col("orig_line").isNull() | (F.col("orig_line") != F.col("copy_line")),
-                    F.lit(1),
-                )
-            ).alias("n_diff")
-        )
+        .agg(F.count(F.when(differs, F.lit(1))).alias("n_diff"))
     )
     return checked.where(F.col("n_diff") == 0).select("source_file", "original_file", "n_lines")

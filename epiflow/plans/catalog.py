@@ -235,10 +235,8 @@ def approx_top_locations_by_cases(spark: SparkSession, tables_dir: str) -> DataF
 
 def parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows from the raw report lines, written beside their quarantine."""
-    lines = tables.report_lines(spark, tables_dir)
     out = fresh_dir(spark, "parse_report_lines")
-    raw.parse_report_lines(lines).write.parquet(f"{out}/typed")
-    raw.rejected_report_lines(lines).write.parquet(f"{out}/quarantine")
+    raw.write_parsed_lines(tables.report_lines(spark, tables_dir), f"{out}/typed", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/typed")
 
 

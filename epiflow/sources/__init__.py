@@ -7,6 +7,7 @@ from epiflow.sources.lines import (
     read_text_lines,
     rejected_report_lines,
     report_fields,
+    write_parsed_lines,
 )
 from epiflow.sources.tables import (
     case_reports,
@@ -34,4 +35,5 @@ __all__ = [
     "report_fields",
     "report_lines",
     "table_path",
+    "write_parsed_lines",
 ]

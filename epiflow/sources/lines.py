@@ -7,6 +7,7 @@ its first field, and malformed lines become NULL fields or quarantine rows, neve
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +120,24 @@ def rejected_report_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_parsed_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
+    """Write the typed rows and, beside them, the quarantine of rejected lines.
+
+    Lines are parsed once: the parsed lines are kept (memory, spilling to disk) while both
+    tables are written, and recomputed from the input if an executor holding them is lost.
+    """
+    parsed = report_fields(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.select(
+            "source_file", "line_no", "date", "location", "new_cases", "new_deaths", "n_fields"
+        ).write.parquet(typed_path)
+        parsed.select("source_file", "line_no", "line", rejection_reason().alias("reason")).where(
+            F.col("reason").isNotNull()
+        ).write.parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
+
+
 def population_line_fields(lines: DataFrame, quotes: bool = True) -> DataFrame:
     """Population lines that yield a usable population: ``location, population, line_no``.
 
