@@ -71,10 +71,11 @@ def field(fields: Column, position: int) -> Column:
 def strict_day(text: Column | str) -> Column:
     """A real calendar day written exactly yyyy-MM-dd, else NULL.
 
-    Lenient forms such as ``2020-3-5``, ``2020-02-30`` or trailing text are rejected.
+    Lenient forms such as ``2020-3-5``, ``2020-02-30`` or trailing text are rejected, and so
+    is year 0000, which the Gregorian calendar does not have.
     """
     t = _col(text)
-    return F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DAY_PATTERN) & ~t.startswith("0000"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def whole_number(text: Column | str) -> Column:
