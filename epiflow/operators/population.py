@@ -178,3 +178,16 @@ def population_match(reports: DataFrame, populations: DataFrame) -> DataFrame:
     return joined.select(
         "location", status.alias("status"), F.coalesce("report_rows", F.lit(0)).alias("report_rows")
     )
+
+
+def daily_rate_per_million(daily: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Daily new cases per million inhabitants per location.
+
+    ``daily`` holds one row per location and day (see ``daily_counts``). Returns
+    ``location, date, new_cases, cases_per_million`` for locations with a population; the
+    rate is NULL when the day's cases are NULL or the population is 0.
+    """
+    joined = daily.join(share_if_small(lookup.select("location", "population")), "location", "inner")
+    return joined.select(
+        "location", "date", "new_cases", per_million(F.col("new_cases"), F.col("population")).alias("cases_per_million")
+    )

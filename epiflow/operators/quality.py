@@ -165,3 +165,19 @@ def world_consistency(reports: DataFrame, world: str = "World") -> DataFrame:
         F.col("world_deaths") == F.col("other_deaths")
     )
     return sums.withColumn("consistent", consistent)
+
+
+def delay_histogram(reports: DataFrame) -> DataFrame:
+    """How many rows arrived how many days after the day they describe.
+
+    Rows with a date count; the delay is measured to the UTC calendar day of arrival. The
+    share is over all such rows, taken from a scalar subquery over the same grouped counts.
+    Returns ``delay_days, n_rows, share``.
+    """
+    counts = (
+        reports.where(F.col("date").isNotNull())
+        .groupBy(report_delay().cast("int").alias("delay_days"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    total = counts.agg(F.sum("n_rows")).scalar()
+    return counts.withColumn("share", F.col("n_rows").cast("double") / total)

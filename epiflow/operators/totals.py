@@ -161,3 +161,22 @@ def case_fatality(reports: DataFrame, coverage: tuple[dt.date, dt.date] = COVERA
         F.col("total_cases") > 0, F.col("total_deaths").cast("double") / F.col("total_cases")
     )
     return totals.withColumn("fatality_ratio", ratio)
+
+
+def weekly_growth(weekly: DataFrame) -> DataFrame:
+    """Week-over-week growth of cases per location.
+
+    ``weekly`` holds one row per location and Monday (see ``weekly_totals``). The previous
+    week is the calendar week seven days earlier; it is looked up with a range window over
+    the day number, so a week without rows gives NULL, not the week before it. Returns
+    ``location, week_start, new_cases, previous_week_cases, growth_ratio``; the ratio is
+    NULL when either week's cases are NULL or the previous week's are not positive.
+    """
+    w = Window.partitionBy("location").orderBy(day_number("week_start")).rangeBetween(-7, -7)
+    previous = F.max("new_cases").over(w)
+    out = weekly.select("location", "week_start", "new_cases", previous.alias("previous_week_cases"))
+    ratio = F.when(
+        F.col("previous_week_cases") > 0,
+        F.col("new_cases").cast("double") / F.col("previous_week_cases"),
+    )
+    return out.withColumn("growth_ratio", ratio)

@@ -60,6 +60,11 @@ def weekly_totals_by_location(spark: SparkSession, tables_dir: str) -> DataFrame
     return totals.weekly_totals(tables.case_reports(spark, tables_dir))
 
 
+def weekly_growth_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week growth of cases per location."""
+    return totals.weekly_growth(totals.weekly_totals(tables.case_reports(spark, tables_dir)))
+
+
 def first_case_date_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First day with a positive case count per location."""
     return totals.first_case_dates(tables.case_reports(spark, tables_dir))
@@ -117,6 +122,12 @@ def cases_per_million_in_window(spark: SparkSession, tables_dir: str) -> DataFra
     return population.rate_per_million(windowed, _lookup(spark, tables_dir), "total_cases", "cases_per_million")
 
 
+def cases_per_million_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new cases per million per location."""
+    daily = totals.daily_counts(tables.case_reports(spark, tables_dir))
+    return population.daily_rate_per_million(daily, _lookup(spark, tables_dir))
+
+
 def deaths_per_million(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deaths per million per location over all dates."""
     return population.deaths_per_million(tables.case_reports(spark, tables_dir), _lookup(spark, tables_dir))
@@ -168,6 +179,11 @@ def late_reports_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_reports(tables.case_reports(spark, tables_dir), late_after_days=14)
 
 
+def reporting_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per number of days between a report's day and its arrival."""
+    return quality.delay_histogram(tables.case_reports(spark, tables_dir))
+
+
 def reporting_gaps_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last reported day and missing days per location."""
     return quality.reporting_gaps(tables.case_reports(spark, tables_dir))
