@@ -252,13 +252,13 @@ def approx_top_locations_by_cases(spark: SparkSession, tables_dir: str) -> DataF
 def parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows from the raw report lines, written beside their quarantine."""
     out = fresh_dir(spark, "parse_report_lines")
-    raw.write_parsed_lines(tables.report_lines(spark, tables_dir), f"{out}/typed", f"{out}/quarantine")
+    raw.write_parsed_lines(tables.report_lines(spark, tables_dir, spread=True), f"{out}/typed", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/typed")
 
 
 def rejected_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of raw report lines with the first failed check."""
-    return raw.rejected_report_lines(tables.report_lines(spark, tables_dir))
+    return raw.rejected_report_lines(tables.report_lines(spark, tables_dir, spread=True))
 
 
 def parse_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def parse_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.report_lines(spark, tables_dir).select("line")
+    return tables.report_lines(spark, tables_dir, spread=True).select("line")
 
 
 def total_cases_report(spark: SparkSession, tables_dir: str) -> DataFrame:

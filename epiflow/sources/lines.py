@@ -37,17 +37,19 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(
+    scan = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"), position.alias("line_no"), F.col("value").alias("line")
     )
+    return spread_for_parsing(scan)
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread raw lines over every core before CPU-bound parsing, when they arrive in fewer
-    partitions than the session has cores (a single unsplittable file, say).
+    """Spread freshly read raw lines over every core before CPU-bound parsing, when the scan
+    yields fewer partitions than the session has cores (a single unsplittable file, say).
 
-    A large input already split into many partitions is returned as it is, so at scale no
-    shuffle is added. Rows are placed by a hash of their own values, which keeps the
+    Apply it directly to a file scan: the partition count of a scan is known without running
+    anything. A large input already split into many partitions is returned as it is, so at
+    scale no shuffle is added. Rows are placed by a hash of their own values, which keeps the
     placement deterministic when a task is retried without sorting the input first.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
@@ -68,9 +70,7 @@ def report_fields(lines: DataFrame) -> DataFrame:
     The split and the typed values are produced by generators, so each is computed once
     per line however many filters and aggregations read it afterwards.
     """
-    split = spread_for_parsing(lines.where(F.col("line") != "")).select(
-        "*", evaluated_once(fields=comma_fields("line"))
-    )
+    split = lines.where(F.col("line") != "").select("*", evaluated_once(fields=comma_fields("line")))
     data = split.where(F.coalesce(F.get("fields", 0) != REPORT_HEADER_FIRST_FIELD, F.lit(True)))
     f = F.col("fields")
     typed = data.select(

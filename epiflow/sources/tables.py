@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiflow.schema import TABLES
+from epiflow.sources.lines import spread_for_parsing
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,8 +25,10 @@ def case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_reports")
 
 
-def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "report_lines")
+def report_lines(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The raw report lines; with ``spread``, spread over every core for parsing jobs."""
+    lines = read_table(spark, tables_dir, "report_lines")
+    return spread_for_parsing(lines) if spread else lines
 
 
 def populations(spark: SparkSession, tables_dir: str) -> DataFrame:
