@@ -1,9 +1,11 @@
-"""Command-line entry for spark-submit: one sub-command per report, plus any named job.
+"""Command-line entry: one sub-command per report, plus any named job.
 
-    spark-submit -m epiflow total-cases   --input IN --out OUT [--all-locations]
-    spark-submit -m epiflow deaths        --input IN --start yyyy-MM-dd --end yyyy-MM-dd --out OUT
-    spark-submit -m epiflow per-million   --input IN --populations POP --out OUT [--per-row] [--unquoted]
-    spark-submit -m epiflow job NAME      --tables DIR --out OUT
+    python -m epiflow total-cases   --input IN --out OUT [--all-locations]
+    python -m epiflow deaths        --input IN --start yyyy-MM-dd --end yyyy-MM-dd --out OUT
+    python -m epiflow per-million   --input IN --populations POP --out OUT [--per-row] [--unquoted]
+    python -m epiflow job NAME      --tables DIR --out OUT
+
+On a cluster: ``spark-submit --py-files epiflow.zip epiflow/__main__.py <sub-command> ...``.
 
 ``IN`` is a raw report file or a folder of them, ``POP`` the raw population listing, both
 on any Hadoop file system. Reports replace earlier output only after they succeed. A
