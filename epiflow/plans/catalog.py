@@ -252,13 +252,17 @@ def approx_top_locations_by_cases(spark: SparkSession, tables_dir: str) -> DataF
 def parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows from the raw report lines, written beside their quarantine."""
     out = fresh_dir(spark, "parse_report_lines")
-    raw.write_parsed_lines(tables.report_lines(spark, tables_dir, spread=True), f"{out}/typed", f"{out}/quarantine")
+    lines = raw.spread_for_parsing(tables.report_lines(spark, tables_dir).select("source_file", "line_no", "line"))
+    raw.write_parsed_lines(lines, f"{out}/typed", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/typed")
 
 
 def rejected_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of raw report lines with the first failed check."""
-    return raw.rejected_report_lines(tables.report_lines(spark, tables_dir, spread=True))
+    """Quarantine of raw report lines with the first failed check, written beside the typed rows."""
+    out = fresh_dir(spark, "rejected_report_lines")
+    lines = raw.spread_for_parsing(tables.report_lines(spark, tables_dir).select("source_file", "line_no", "line"))
+    raw.write_parsed_lines(lines, f"{out}/typed", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def parse_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +274,8 @@ def parse_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.report_lines(spark, tables_dir, spread=True).select("line")
+    # Only the text is read; it is spread over the cores after the projection.
+    return raw.spread_for_parsing(tables.report_lines(spark, tables_dir).select("line"))
 
 
 def total_cases_report(spark: SparkSession, tables_dir: str) -> DataFrame:
