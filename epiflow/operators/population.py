@@ -191,3 +191,19 @@ def daily_rate_per_million(daily: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.select(
         "location", "date", "new_cases", per_million(F.col("new_cases"), F.col("population")).alias("cases_per_million")
     )
+
+
+def cumulative_rate_per_million(cumulative: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Cumulative cases per million inhabitants per location and day.
+
+    ``cumulative`` holds ``location, date, cumulative_cases`` (see
+    ``totals.cumulative_counts``). Returns ``location, date, cumulative_cases,
+    cases_per_million``; NULL for a zero population.
+    """
+    joined = cumulative.join(share_if_small(lookup.select("location", "population")), "location", "inner")
+    return joined.select(
+        "location",
+        "date",
+        "cumulative_cases",
+        per_million(F.col("cumulative_cases"), F.col("population")).alias("cases_per_million"),
+    )

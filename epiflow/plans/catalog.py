@@ -128,6 +128,12 @@ def cases_per_million_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population.daily_rate_per_million(daily, _lookup(spark, tables_dir))
 
 
+def cumulative_cases_per_million(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative cases per million per location and day."""
+    daily = totals.daily_counts(tables.case_reports(spark, tables_dir))
+    return population.cumulative_rate_per_million(totals.cumulative_counts(daily), _lookup(spark, tables_dir))
+
+
 def deaths_per_million(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deaths per million per location over all dates."""
     return population.deaths_per_million(tables.case_reports(spark, tables_dir), _lookup(spark, tables_dir))
@@ -300,6 +306,15 @@ def deaths_in_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_tuples(spark, out, "location", "total_deaths", "bigint")
 
 
+def total_cases_without_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed case totals from the raw lines with each re-delivered file counted once."""
+    lines = tables.report_lines(spark, tables_dir)
+    resent = files.resent_files(lines)
+    return reports.total_cases_without_resent(
+        raw.spread_for_parsing(lines.select("source_file", "line")), resent
+    )
+
+
 def cases_per_million_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted TSV of cases per million from the raw feeds, read back."""
     out = fresh_dir(spark, "cases_per_million_report")

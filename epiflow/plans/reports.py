@@ -112,6 +112,22 @@ def cases_per_million_row_rates_from_lines(
     )
 
 
+def total_cases_without_resent(
+    lines: DataFrame,
+    resent: DataFrame,
+    include_aggregates: bool = True,
+    coverage: tuple[dt.date, dt.date] = COVERAGE,
+) -> DataFrame:
+    """Windowed case totals from raw lines, each re-delivered file counted once.
+
+    ``lines`` has ``source_file`` and ``line``; ``resent`` lists the copies
+    (``source_file`` column, see ``operators.files.resent_files``), whose lines are left out
+    with an anti join on the file path. Returns ``location, total_cases``.
+    """
+    kept = lines.join(share_if_small(resent.select("source_file")), "source_file", "left_anti")
+    return total_cases_from_lines(kept, include_aggregates, coverage)
+
+
 def total_cases_report(
     lines: DataFrame,
     out_path: str,
