@@ -143,8 +143,8 @@ def population_line_fields(lines: DataFrame, quotes: bool = True) -> DataFrame:
 
     With ``quotes`` (the default) a line is read as CSV with double-quote quoting, so a
     quoted display name may hold a comma. With ``quotes=False`` it is split at every comma,
-    trailing empty fields dropped, as the original tool did: such a name then gives six fields
-    and the line is lost. Either way blank and header lines are skipped, and a line is kept
+    trailing empty fields dropped (the compatibility mode of older reports): such a name then
+    gives six fields and the line is lost. Either way blank and header lines are skipped, and a line is kept
     only with exactly five fields and a whole-number fifth field.
     """
     split = quoted_csv_fields("line") if quotes else comma_fields("line")
