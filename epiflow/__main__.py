@@ -4,6 +4,7 @@
     python -m epiflow deaths        --input IN --start yyyy-MM-dd --end yyyy-MM-dd --out OUT
     python -m epiflow per-million   --input IN --populations POP --out OUT [--per-row] [--unquoted]
     python -m epiflow job NAME      --tables DIR --out OUT
+    python -m epiflow ingest        --input FOLDER --typed T --quarantine Q --checkpoint C [--every SECONDS]
 
 On a cluster: ``spark-submit --py-files epiflow.zip epiflow/__main__.py <sub-command> ...``.
 
@@ -22,7 +23,8 @@ from pyspark.sql import SparkSession
 from epiflow.operators.ranges import RangeError, validate_range
 from epiflow.plans import catalog, reports
 from epiflow.session import apply_recommended_conf
-from epiflow.sources.lines import read_text_lines
+from epiflow.sources.lines import read_report_files, read_text_lines
+from epiflow.streaming.jobs import start_report_ingest
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -47,6 +49,16 @@ def build_parser() -> argparse.ArgumentParser:
     rates.add_argument("--per-row", action="store_true", help="divide each line, then sum")
     rates.add_argument("--unquoted", action="store_true", help="split the listing at every comma")
 
+    ingest = sub.add_parser("ingest", help="ingest raw report files as they land in a folder")
+    ingest.add_argument("--input", required=True, help="landing folder, searched recursively")
+    ingest.add_argument("--typed", required=True)
+    ingest.add_argument("--quarantine", required=True)
+    ingest.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+    ingest.add_argument("--files-per-batch", type=int, default=100)
+    ingest.add_argument(
+        "--every", type=int, default=0, help="keep running, one batch every SECONDS; 0 catches up and stops"
+    )
+
     job = sub.add_parser("job", help="run a named job over a folder of tables, write Parquet")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
@@ -70,6 +82,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         listing = read_text_lines(spark, args.populations)
         job = reports.cases_per_million_row_rates_report if args.per_row else reports.cases_per_million_report
         job(lines, listing, args.out, quotes=not args.unquoted)
+    elif args.command == "ingest":
+        stream = read_report_files(spark, args.input, stream=True, max_files_per_trigger=args.files_per_batch)
+        trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
+        start_report_ingest(stream, args.typed, args.quarantine, args.checkpoint, trigger).awaitTermination()
     elif args.command == "job":
         if args.name.startswith("_") or not callable(getattr(catalog, args.name, None)):
             print(f"unknown job {args.name!r}", file=sys.stderr)

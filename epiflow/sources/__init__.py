@@ -4,6 +4,7 @@ from epiflow.sources.lines import (
     parse_population_lines,
     parse_report_lines,
     population_line_fields,
+    read_report_files,
     read_text_lines,
     rejected_report_lines,
     report_fields,
@@ -29,6 +30,7 @@ __all__ = [
     "population_lines",
     "populations",
     "range_requests",
+    "read_report_files",
     "read_table",
     "read_text_lines",
     "rejected_report_lines",

@@ -43,6 +43,38 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_for_parsing(scan)
 
 
+def read_report_files(
+    spark: SparkSession,
+    path: str,
+    stream: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Raw report files under a folder (searched recursively) as lines with exact positions.
+
+    Returns ``source_file, line_no, line, received_at``: the file's full path, the 1-based
+    line number within the file, the line without its line break (``\n`` or ``\r\n``), and
+    the file's modification time as its arrival. With ``stream`` the folder is read as a
+    stream of arriving files, oldest first, at most ``max_files_per_trigger`` per batch.
+
+    Each file is read whole and split into lines, which is what gives exact line numbers; a
+    file is therefore held as one value while it is split. That suits delivery files of up
+    to some hundred megabytes, not single files of many gigabytes.
+    """
+    if stream:
+        reader = spark.readStream
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        files = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    else:
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    body = F.regexp_replace("value", "\r?\n$", "")
+    return files.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"),
+    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "received_at")
+
+
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
     """Spread freshly read raw lines over every core before CPU-bound parsing, when the scan
     yields fewer partitions than the session has cores (a single unsplittable file, say).
