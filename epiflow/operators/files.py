@@ -33,12 +33,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     Ties in arrival go to the smallest path in byte order. Returns
     ``source_file, original_file, n_lines`` for every file except the originals.
 
-    The candidate list (one row per suspected copy) is materialized once in the checkpoint
-    folder. Only the lines of candidate files and of their originals enter the exact check,
+    The fingerprints (one row per file) and the candidate list (one row per suspected copy)
+    are materialized once in the checkpoint folder. Only the lines of candidate files and of their originals enter the exact check,
     and the check joins on ``(file, line_no)``, so even a very large file spreads over many
     tasks.
     """
-    prints = file_fingerprints(lines)
+    # One row per file, used twice below: materialized once instead of scanning lines twice.
+    prints = cut_lineage(file_fingerprints(lines))
     groups = prints.groupBy("n_lines", "h1", "h2").agg(
         F.min(F.struct("received_at", "source_file")).alias("first"),
         F.count(F.lit(1)).alias("n_files"),
