@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def share_if_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast when it has at most ``row_limit`` rows.
+def share_if_small(lookup: DataFrame, row_limit: int | None = None) -> DataFrame:
+    """Mark a lookup for broadcast when it has at most ``row_limit`` rows
+    (``BROADCAST_ROW_LIMIT`` by default).
 
     Counting the lookup is one small job over an already reduced input; a larger lookup is
-    joined by shuffle instead of being sent to every task.
+    joined by shuffle instead of being sent to every task, with Spark's adaptive skew
+    handling splitting any hot key.
     """
-    if lookup.limit(row_limit + 1).count() <= row_limit:
+    limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
+    if lookup.limit(limit + 1).count() <= limit:
         return F.broadcast(lookup)
     return lookup
 
