@@ -24,7 +24,8 @@ from epiflow.schema import POPULATION_HEADER_FIRST_FIELD, REPORT_HEADER_FIRST_FI
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text file, or of every file in a folder, with where each line came from.
+    """Lines of a text file, or of every file under a folder (searched recursively), with
+    where each line came from.
 
     Works with any Hadoop file system URI. Returns ``source_file, line_no, line`` where
     ``line_no`` orders the lines of the input as they stand in their files: a struct of the
@@ -37,7 +38,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    scan = spark.read.text(path).select(
+    scan = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"), position.alias("line_no"), F.col("value").alias("line")
     )
     return spread_for_parsing(scan)
