@@ -6,6 +6,7 @@ impossible days, other layouts, trailing text), comma lists with empty and quote
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import re
 
@@ -42,27 +43,8 @@ def py_comma_fields(s):
 
 
 def py_quoted_fields(s):
-    out, cur, quoted, i = [], "", False, 0
-    while i < len(s):
-        c = s[i]
-        if quoted:
-            if c == '"' and i + 1 < len(s) and s[i + 1] == '"':
-                cur += '"'
-                i += 1
-            elif c == '"':
-                quoted = False
-            else:
-                cur += c
-        elif c == '"' and cur == "":
-            quoted = True
-        elif c == ",":
-            out.append(cur)
-            cur = ""
-        else:
-            cur += c
-        i += 1
-    out.append(cur)
-    return out
+    # Python's own CSV reader, default dialect (comma, double-quote quoting).
+    return next(csv.reader([s])) if s else [""]
 
 
 numbers = st.one_of(
