@@ -163,6 +163,20 @@ def reconcile_published_cases(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed case totals of the typed report table against those of the raw report files."""
+    typed = totals.total_cases(tables.case_reports(spark, tables_dir), include_aggregates=True)
+    from_lines = reports.total_cases_from_lines(_lines(spark, tables_dir), include_aggregates=True)
+    return reconcile.reconcile(
+        typed.withColumnRenamed("total_cases", "typed_cases"),
+        from_lines.withColumnRenamed("total_cases", "raw_cases"),
+        "location",
+        "typed_cases",
+        "raw_cases",
+        rel_tol=0.05,
+    )
+
+
 # Data quality.
 
 
