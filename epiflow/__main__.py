@@ -16,6 +16,7 @@ rejected date range is reported on stderr and exits with status 2, before anythi
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,15 @@ from epiflow.sources.lines import read_report_files, read_text_lines
 from epiflow.streaming.jobs import start_report_ingest
 
 
+def job_names() -> list[str]:
+    """Names of the jobs defined in ``epiflow.plans.catalog``."""
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(catalog, inspect.isfunction)
+        if fn.__module__ == catalog.__name__ and not name.startswith("_")
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epiflow", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -87,8 +97,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
         start_report_ingest(stream, args.typed, args.quarantine, args.checkpoint, trigger).awaitTermination()
     elif args.command == "job":
-        if args.name.startswith("_") or not callable(getattr(catalog, args.name, None)):
-            print(f"unknown job {args.name!r}", file=sys.stderr)
+        if args.name not in job_names():
+            print(f"unknown job {args.name!r}; known: {', '.join(job_names())}", file=sys.stderr)
             return 2
         getattr(catalog, args.name)(spark, args.tables).write.parquet(args.out)
     return 0
