@@ -76,3 +76,15 @@ def test_rejected_range_leaves_earlier_output_untouched(spark, scratch):
         reports.deaths_in_range_report(lines, "2020-03-31", "2020-03-01", out)
     assert read_text(out) == before
     assert os.path.exists(f"{out}/_SUCCESS")
+
+
+def test_empty_result_replaces_earlier_output_with_an_empty_report(spark, scratch):
+    out = f"{scratch}/tsv"
+    sinks.write_tsv(spark.createDataFrame([("a", 1)], "location string, v bigint"), "location", "v", out)
+    empty = spark.createDataFrame([], "location string, v bigint")
+    sinks.write_tsv(empty, "location", "v", out)
+    assert read_text(out) == []
+    assert sinks.read_tsv(spark, out, "location", "v", "bigint").count() == 0
+    tuples = f"{scratch}/tuples"
+    sinks.write_tuples(empty, "location", "v", tuples)
+    assert read_text(tuples) == []
