@@ -180,3 +180,55 @@ def weekly_growth(weekly: DataFrame) -> DataFrame:
         F.col("new_cases").cast("double") / F.col("previous_week_cases"),
     )
     return out.withColumn("growth_ratio", ratio)
+
+
+def _make_doubling_days():
+    # Built in a closure so the function travels to Python workers by value.
+    import bisect
+
+    import pandas as pd
+
+    def per_location(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day", kind="mergesort").reset_index(drop=True)
+        days = pdf["day"].tolist()
+        out = [None] * len(days)
+        # Earlier days that are not undercut by a later, lower average, oldest first; their
+        # averages strictly increase, so the latest day at or below a threshold is found by
+        # binary search.
+        kept_days: list[int] = []
+        kept_avg: list[float] = []
+        for i, a in enumerate(pdf["avg_7d"].tolist()):
+            if a > 0 and kept_avg:
+                k = bisect.bisect_right(kept_avg, a / 2) - 1
+                if k >= 0:
+                    out[i] = days[i] - kept_days[k]
+            while kept_avg and kept_avg[-1] >= a:
+                kept_avg.pop()
+                kept_days.pop()
+            kept_avg.append(a)
+            kept_days.append(days[i])
+        pdf["doubling_days"] = pd.array(out, dtype="Int32")
+        return pdf[["location", "date", "avg_7d", "doubling_days"]]
+
+    return per_location
+
+
+_doubling_days_of_location = _make_doubling_days()
+
+
+def doubling_days(averages: DataFrame) -> DataFrame:
+    """Days since the seven-day average was last at or below half of its current value.
+
+    ``averages`` holds ``location, date, avg_7d``, one row per location and reported day (see
+    ``moving_average_cases``). For each row with a positive average, ``doubling_days`` is the
+    number of days back to the latest earlier reported day whose average is at most half of
+    it; NULL when there is none or the average is not positive.
+
+    Window frames cannot look for "the latest earlier row meeting a condition on this row",
+    so each location's series goes through a pandas function, grouped by location. A group
+    holds one row per reported day, bounded by the calendar, and is scanned once with a
+    monotonic stack and binary search.
+    """
+    schema = "location string, date date, avg_7d double, doubling_days int"
+    series = averages.select("location", "date", day_number("date").alias("day"), "avg_7d")
+    return series.groupBy("location").applyInPandas(_doubling_days_of_location, schema)

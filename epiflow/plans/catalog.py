@@ -55,6 +55,12 @@ def seven_day_average_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.moving_average_cases(totals.daily_counts(tables.case_reports(spark, tables_dir)), 7)
 
 
+def doubling_time_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days the seven-day average of cases took to double, per location and reported day."""
+    daily = totals.daily_counts(tables.case_reports(spark, tables_dir))
+    return totals.doubling_days(totals.moving_average_cases(daily, 7))
+
+
 def weekly_totals_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly totals per location, weeks starting on Monday."""
     return totals.weekly_totals(tables.case_reports(spark, tables_dir))

@@ -254,3 +254,31 @@ def test_requests_answered_together_equal_one_by_one(spark):
             expected[(rid, x.location)] = x.total_deaths
     assert got == expected
     assert {x.request_id: x.status for x in rejected.collect()} == {3: "reversed", 4: "unparsable", 5: "unparsable"}
+
+
+def brute_force_doubling(series):
+    out = {}
+    for i, (day, a) in enumerate(series):
+        back = [d for d, b in series[:i] if b <= a / 2]
+        out[day] = (day - max(back)).days if a > 0 and back else None
+    return out
+
+
+def test_doubling_days_match_a_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for loc in ["A", "B", "C"]:
+        day = d("2020-03-01")
+        for _ in range(60):
+            day += dt.timedelta(days=rng.choice([1, 1, 1, 2, 5]))
+            rows.append((loc, day, rng.choice([0.0, 0.5, 1.0, 2.0, 3.0, 4.0, 8.0, 16.0, rng.random() * 20])))
+    rows.append(("D", d("2020-03-01"), 0.0))
+    averages = spark.createDataFrame(rows, "location string, date date, avg_7d double")
+    got = {(r.location, r.date): r.doubling_days for r in totals.doubling_days(averages).collect()}
+    want = {}
+    for loc in ["A", "B", "C", "D"]:
+        series = sorted((day, a) for l, day, a in rows if l == loc)
+        want.update({(loc, day): v for day, v in brute_force_doubling(series).items()})
+    assert got == want
