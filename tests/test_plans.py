@@ -48,3 +48,10 @@ def test_only_the_name_key_uses_python(spark, data_root):
     p = plan(catalog.location_spelling_variants(spark, f"{data_root}/sf0.001"))
     assert "ArrowEvalPython" in p
     assert "BatchEvalPython" not in p
+
+
+def test_doubling_time_runs_python_only_on_daily_averages(spark, data_root):
+    tree = plan(catalog.doubling_time_by_location(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    python_at = tree.index("FlatMapGroupsInPandas")
+    assert python_at < tree.index("Window") < tree.index("HashAggregate")
+    assert "BatchEvalPython" not in tree
