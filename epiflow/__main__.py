@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 from epiflow.operators.ranges import RangeError, validate_range
 from epiflow.plans import catalog, reports
 from epiflow.session import apply_recommended_conf
-from epiflow.sources.lines import read_report_files, read_text_lines
+from epiflow.sources.lines import read_report_file_lines, read_text_lines
 from epiflow.streaming.jobs import start_report_ingest
 
 
@@ -93,7 +93,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> int:
         job = reports.cases_per_million_row_rates_report if args.per_row else reports.cases_per_million_report
         job(lines, listing, args.out, quotes=not args.unquoted)
     elif args.command == "ingest":
-        stream = read_report_files(spark, args.input, stream=True, max_files_per_trigger=args.files_per_batch)
+        stream = read_report_file_lines(spark, args.input, stream=True, max_files_per_trigger=args.files_per_batch)
         trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
         start_report_ingest(stream, args.typed, args.quarantine, args.checkpoint, trigger).awaitTermination()
     elif args.command == "job":

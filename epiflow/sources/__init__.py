@@ -4,6 +4,8 @@ from epiflow.sources.lines import (
     parse_population_lines,
     parse_report_lines,
     population_line_fields,
+    number_lines,
+    read_report_file_lines,
     read_report_files,
     read_text_lines,
     rejected_report_lines,
@@ -30,6 +32,8 @@ __all__ = [
     "population_lines",
     "populations",
     "range_requests",
+    "number_lines",
+    "read_report_file_lines",
     "read_report_files",
     "read_table",
     "read_text_lines",

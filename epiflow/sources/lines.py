@@ -8,7 +8,7 @@ its first field, and malformed lines become NULL fields or quarantine rows, neve
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiflow.functions import (
@@ -20,6 +20,7 @@ from epiflow.functions import (
     strict_day,
     whole_number,
 )
+from epiflow.operators.population import share_if_small
 from epiflow.schema import POPULATION_HEADER_FIRST_FIELD, REPORT_HEADER_FIRST_FIELD
 
 
@@ -44,36 +45,68 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_for_parsing(scan)
 
 
-def read_report_files(
+def read_report_file_lines(
     spark: SparkSession,
     path: str,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw report files under a folder (searched recursively) as lines with exact positions.
-
-    Returns ``source_file, line_no, line, received_at``: the file's full path, the 1-based
-    line number within the file, the line without its line break (``\n`` or ``\r\n``), and
-    the file's modification time as its arrival. With ``stream`` the folder is read as a
-    stream of arriving files, oldest first, at most ``max_files_per_trigger`` per batch.
-
-    Each file is read whole and split into lines, which is what gives exact line numbers; a
-    file is therefore held as one value while it is split. That suits delivery files of up
-    to some hundred megabytes, not single files of many gigabytes.
+    """Raw report files under a folder (searched recursively), one row per line, with the
+    position each line was read from: ``source_file, block, row_id, line, received_at``.
+
+    ``block`` is the start of the file split the line was read from and ``row_id`` grows
+    along each split; ``number_lines`` turns these into exact line numbers. ``received_at``
+    is the file's modification time, its arrival. With ``stream`` the folder is read as a
+    stream of arriving files, oldest first, at most ``max_files_per_trigger`` per batch; a
+    batch always holds whole files. A stream carries no ``row_id`` (Spark gives none to
+    streaming rows); ``number_lines`` adds it to each micro-batch, which is a static frame.
     """
     if stream:
         reader = spark.readStream
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        files = reader.text(path, wholetext=True, recursiveFileLookup=True)
+        files = reader.text(path, recursiveFileLookup=True)
     else:
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    body = F.regexp_replace("value", "\r?\n$", "")
-    return files.select(
+        files = spark.read.text(path, recursiveFileLookup=True)
+    columns = [
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"),
-    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "received_at")
+    ]
+    if not stream:
+        columns.insert(2, F.monotonically_increasing_id().alias("row_id"))
+    return files.select(*columns)
+
+
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers for lines read by ``read_report_file_lines``.
+
+    Lines of a file split are read in order and get consecutive row ids, so a line's number
+    is the count of lines in the file's earlier splits plus its offset inside its split. The
+    per-split counts are one small row per split; their running sum per file is a window over
+    those rows only. No file is ever held whole. Without a ``row_id`` column (a streaming
+    micro-batch), one is added here, straight on the batch as it was read. Returns
+    ``source_file, line_no, line, received_at``.
+    """
+    if "row_id" not in positioned.columns:
+        positioned = positioned.withColumn("row_id", F.monotonically_increasing_id())
+    splits = positioned.groupBy("source_file", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row")
+    )
+    w = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file", "block", "first_row", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before")
+    )
+    numbered = positioned.join(share_if_small(offsets), ["source_file", "block"], "inner")
+    line_no = F.col("before") + (F.col("row_id") - F.col("first_row")) + F.lit(1)
+    return numbered.select("source_file", line_no.cast("bigint").alias("line_no"), "line", "received_at")
+
+
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw report files under a folder as ``source_file, line_no, line, received_at``, with
+    exact 1-based line numbers (see ``number_lines``)."""
+    return number_lines(read_report_file_lines(spark, path))
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
