@@ -22,6 +22,7 @@ from epiflow.functions import (
 )
 from epiflow.operators.population import share_if_small
 from epiflow.schema import POPULATION_HEADER_FIRST_FIELD, REPORT_HEADER_FIRST_FIELD
+from epiflow.session import cut_lineage
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -95,8 +96,11 @@ def number_lines(positioned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row")
     )
     w = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "source_file", "block", "first_row", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before")
+    # One row per split, materialized once so the lines are scanned only twice in all.
+    offsets = cut_lineage(
+        splits.select(
+            "source_file", "block", "first_row", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before")
+        )
     )
     numbered = positioned.join(share_if_small(offsets), ["source_file", "block"], "inner")
     line_no = F.col("before") + (F.col("row_id") - F.col("first_row")) + F.lit(1)
