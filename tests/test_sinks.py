@@ -1,4 +1,7 @@
-"""Text report writers: layout, ordering, round trips and replacement of earlier output."""
+"""Text report writers: layout, ordering, round trips and replacement of earlier output.
+
+Location names and values are made up for the test.
+"""
 
 from __future__ import annotations
 
