@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epiflow.functions import comma_fields, field_count, quoted_csv_fields, strict_day, whole_number
 
-SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def py_whole_number(s):
