@@ -184,31 +184,49 @@ def weekly_growth(weekly: DataFrame) -> DataFrame:
 
 def _make_doubling_days():
     # Built in a closure so the function travels to Python workers by value.
-    import bisect
-
+    import numpy as np
     import pandas as pd
 
+    def latest_at_or_below(avg: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        """For every i, the largest j < i with avg[j] <= threshold[i], or -1.
+
+        A sparse table holds the minimum of every run of 2**k values ending at each index;
+        each row then steps back over whole runs whose minimum is above its threshold,
+        largest runs first, for all rows at once.
+        """
+        n = len(avg)
+        levels = max(1, int(n).bit_length())
+        mins = [avg]
+        for k in range(1, levels):
+            half = 1 << (k - 1)
+            prev = mins[-1]
+            cur = np.full(n, np.inf)
+            cur[half:] = np.minimum(prev[half:], prev[:-half])
+            mins.append(cur)
+        pos = np.arange(n) - 1
+        for k in reversed(range(levels)):
+            size = 1 << k
+            run_min = mins[k][np.clip(pos, 0, None)]
+            step = (pos - size + 1 >= 0) & (run_min > threshold)
+            pos = np.where(step, pos - size, pos)
+        ok = (pos >= 0) & (avg[np.clip(pos, 0, None)] <= threshold)
+        return np.where(ok, pos, -1)
+
     def per_location(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day", kind="mergesort").reset_index(drop=True)
-        days = pdf["day"].tolist()
-        out = [None] * len(days)
-        # Earlier days that are not undercut by a later, lower average, oldest first; their
-        # averages strictly increase, so the latest day at or below a threshold is found by
-        # binary search.
-        kept_days: list[int] = []
-        kept_avg: list[float] = []
-        for i, a in enumerate(pdf["avg_7d"].tolist()):
-            if a > 0 and kept_avg:
-                k = bisect.bisect_right(kept_avg, a / 2) - 1
-                if k >= 0:
-                    out[i] = days[i] - kept_days[k]
-            while kept_avg and kept_avg[-1] >= a:
-                kept_avg.pop()
-                kept_days.pop()
-            kept_avg.append(a)
-            kept_days.append(days[i])
-        pdf["doubling_days"] = pd.array(out, dtype="Int32")
-        return pdf[["location", "date", "avg_7d", "doubling_days"]]
+        order = np.argsort(pdf["day"].to_numpy(dtype=np.int64), kind="stable")
+        days = pdf["day"].to_numpy(dtype=np.int64)[order]
+        avg = pdf["avg_7d"].to_numpy(dtype=float)[order]
+        back = latest_at_or_below(avg, avg / 2)
+        found = (avg > 0) & (back >= 0)
+        gap = np.where(found, days - days[np.clip(back, 0, None)], 0).astype(np.int32)
+        return pd.DataFrame(
+            {
+                "location": pdf["location"].to_numpy()[order],
+                "date": pdf["date"].to_numpy()[order],
+                "avg_7d": avg,
+                "doubling_days": pd.arrays.IntegerArray(gap, ~found),
+            }
+        )
 
     return per_location
 
@@ -226,8 +244,8 @@ def doubling_days(averages: DataFrame) -> DataFrame:
 
     Window frames cannot look for "the latest earlier row meeting a condition on this row",
     so each location's series goes through a pandas function, grouped by location. A group
-    holds one row per reported day, bounded by the calendar, and is scanned once with a
-    monotonic stack and binary search.
+    holds one row per reported day, bounded by the calendar, and is searched with vectorized
+    range minima (a sparse table and binary lifting), O(n log n) per location.
     """
     schema = "location string, date date, avg_7d double, doubling_days int"
     series = averages.select("location", "date", day_number("date").alias("day"), "avg_7d")

@@ -269,16 +269,19 @@ def test_doubling_days_match_a_brute_force(spark):
 
     rng = random.Random(3)
     rows = []
-    for loc in ["A", "B", "C"]:
+    locations = []
+    for n_loc in range(12):
+        loc = f"S{n_loc}"
+        locations.append(loc)
         day = d("2020-03-01")
-        for _ in range(60):
+        for _ in range(rng.choice([1, 2, 3, 17, 64, 200])):
             day += dt.timedelta(days=rng.choice([1, 1, 1, 2, 5]))
-            rows.append((loc, day, rng.choice([0.0, 0.5, 1.0, 2.0, 3.0, 4.0, 8.0, 16.0, rng.random() * 20])))
-    rows.append(("D", d("2020-03-01"), 0.0))
+            value = rng.choice([-1.0, 0.0, 0.5, 1.0, 2.0, 2.0, 3.0, 4.0, 8.0, 16.0, rng.random() * 20])
+            rows.append((loc, day, value))
     averages = spark.createDataFrame(rows, "location string, date date, avg_7d double")
     got = {(r.location, r.date): r.doubling_days for r in totals.doubling_days(averages).collect()}
     want = {}
-    for loc in ["A", "B", "C", "D"]:
-        series = sorted((day, a) for l, day, a in rows if l == loc)
+    for loc in locations:
+        series = sorted((day, a) for l_, day, a in rows if l_ == loc)
         want.update({(loc, day): v for day, v in brute_force_doubling(series).items()})
     assert got == want
