@@ -31,7 +31,9 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 SPACE = "▁"
 SIDE_BY_SIDE_CHARS = 32
 # Distinct words whose encoding a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
+# Texts that are split into words at a time.
+SLICE_TEXTS = 200
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -234,8 +236,8 @@ class TextCoder:
 
     def batch(self, texts: list[str | None]) -> Iterator[tuple[str | bytes, str]]:
         """For each text, its ids and what they decode to."""
-        for start in range(0, len(texts), 200):
-            plain = [(t or "").replace(SPACE, " ") for t in texts[start : start + 200]]
+        for start in range(0, len(texts), SLICE_TEXTS):
+            plain = [(t or "").replace(SPACE, " ") for t in texts[start : start + SLICE_TEXTS]]
             part = [words_of(t) for t in plain]
             new = list(set().union(*part) - self.ids.keys())
             if len(self.ids) + len(new) > REMEMBERED_WORDS:
@@ -255,7 +257,8 @@ def encoded_column(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = TextCoder(model, binary=True)
         for texts in batches:
-            yield pd.Series([np.frombuffer(ids, "<i4") for ids, _ in coder.batch(texts.tolist())], dtype=object)
+            for i in range(0, len(texts), SLICE_TEXTS):  # the ids take more room than the texts
+                yield pd.Series([np.frombuffer(ids, "<i4") for ids, _ in coder.batch(texts[i : i + SLICE_TEXTS].tolist())], dtype=object)
 
     return encode.asNondeterministic()(text)  # so that Spark encodes each text once
 
