@@ -100,7 +100,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             "payload_bytes",
             "payload_digest",
             header_field(header, "WARC-Type").alias("record_type"),
-            F.regexp_extract(header_field(header, "WARC-Refers-To"), r"<urn:record:(.*)>", 1).alias("refers_to"),
+            F.nullif(F.regexp_extract(header_field(header, "WARC-Refers-To"), r"<urn:record:(.*)>", 1), F.lit("")).alias("refers_to"),
         )
     )
 
