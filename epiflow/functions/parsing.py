@@ -11,11 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number: optional sign, ASCII digits, optional surrounding spaces.
-WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+WHOLE_NUMBER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 # A day written exactly yyyy-MM-dd, nothing around it.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# A comma outside double quotes: an even number of quotes follows it up to the end.
-UNQUOTED_COMMA_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+ISO_DAY_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +26,7 @@ def comma_fields(line: Column | str) -> Column:
     ``"a,b,,"`` gives ``["a", "b"]``. A line made only of commas gives ``[""]``; use
     ``field_count`` for the number of fields, which is 0 there.
     """
-    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1)
 
 
 def field_count(fields: Column) -> Column:
@@ -47,20 +45,19 @@ def evaluated_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
 
 
-def quoted_csv_fields(line: Column | str) -> Column:
-    """Split a CSV line at commas outside double quotes, then unquote each field.
+def quoted_csv_fields(line: Column | str, n_fields: int) -> Column:
+    """The fields of a CSV line with exactly ``n_fields`` fields; NULL if it has more or fewer.
 
-    A field wrapped in double quotes loses them, and a doubled quote inside becomes one.
-    Trailing empty fields are kept, as a CSV reader keeps them.
+    A field in double quotes may hold commas, and a doubled quote there stands for one. Quotes
+    inside an unquoted field are ordinary text. Spark's CSV parser reads the line in one pass,
+    so a long run of quotes does no harm.
     """
-    raw = F.split(_col(line), UNQUOTED_COMMA_PATTERN, -1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(r'^".*"$'),
-            F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
-        ).otherwise(f),
-    )
+    names = [f"f{i}" for i in range(n_fields)]
+    schema = ", ".join(f"{name} string" for name in names) + ", _malformed string"
+    row = F.from_csv(_col(line), F.lit(schema), {"escape": '"', "columnNameOfCorruptRecord": "_malformed"})
+    fields = F.array(*[F.coalesce(row[name], F.lit("")) for name in names])
+    # An empty line is one empty field, which the parser doesn't call malformed.
+    return F.when(row["_malformed"].isNull() & ((_col(line) != "") | F.lit(n_fields == 1)), fields)
 
 
 def field(fields: Column, position: int) -> Column:

@@ -6,8 +6,7 @@ listed one (largest ``row_pos``), with a partial-aggregating ``max_by``.
 
 The lookup is joined to the report side after that side has been aggregated to one row per
 location, so the join sees two small inputs. It is broadcast only after its row count has been
-checked against a bound; beyond the bound Spark's shuffle join (with adaptive skew handling)
-is used instead.
+checked against a bound; beyond the bound a shuffle join is used instead.
 """
 
 from __future__ import annotations
@@ -15,22 +14,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
+from epiflow.session import cut_lineage
+
+# Largest lookup, in rows and in bytes of text, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 200_000_000
 
 
 def share_if_small(lookup: DataFrame, row_limit: int | None = None) -> DataFrame:
-    """Mark a lookup for broadcast when it has at most ``row_limit`` rows
-    (``BROADCAST_ROW_LIMIT`` by default).
+    """Compute a lookup once and mark it for broadcast if it is small.
 
-    Counting the lookup is one small job over an already reduced input; a larger lookup is
-    joined by shuffle instead of being sent to every task, with Spark's adaptive skew
-    handling splitting any hot key.
+    Small means at most ``row_limit`` rows (``BROADCAST_ROW_LIMIT`` by default) and
+    ``BROADCAST_BYTE_LIMIT`` bytes of text. The lookup is written to the shared checkpoint
+    folder first, so neither the check nor the join computes it again. A larger one is joined by
+    shuffle.
     """
     limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
-    if lookup.limit(limit + 1).count() <= limit:
-        return F.broadcast(lookup)
-    return lookup
+    stored = cut_lineage(lookup)
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in stored.columns), F.lit(0))
+    n_rows, n_bytes = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(stored) if n_rows <= limit and n_bytes <= BROADCAST_BYTE_LIMIT else stored
 
 
 def population_lookup(populations: DataFrame, order_col: str = "row_pos") -> DataFrame:
@@ -89,20 +92,27 @@ def deaths_per_million(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     return rate_per_million(counted_sum(reports, "new_deaths", "total"), lookup, "total", "deaths_per_million")
 
 
+def summed_row_rates(rows: DataFrame, lookup: DataFrame, cases_col: str) -> DataFrame:
+    """Each row's cases over its location's population, times a million, summed per location.
+
+    Rows of a location with the same count have the same rate, so they are counted before the
+    join. Even a location with most of the rows is then no more than one row for each distinct
+    count. Returns ``location, cases_per_million``.
+    """
+    equal = rows.groupBy("location", F.col(cases_col).alias("cases")).agg(F.count(F.lit(1)).alias("n"))
+    joined = equal.join(share_if_small(lookup.select("location", "population")), "location", "inner")
+    rate = F.try_divide(F.col("cases") * F.lit(1_000_000.0), F.col("population").cast("double"))
+    # A zero population makes every row's rate NULL, and the sum of NULLs stays NULL.
+    return joined.groupBy("location").agg(F.sum(F.col("n") * rate).alias("cases_per_million"))
+
+
 def cases_per_million_row_rates(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     """Cases per million computed per row: each row's cases over the population, then summed.
 
-    The lookup is joined before aggregation, so it is broadcast when small; a shuffle join of
-    the raw rows would otherwise send a hot location to a single task. Returns
-    ``location, cases_per_million``.
+    Returns ``location, cases_per_million``.
     """
-    rows = reports.where(F.col("location").isNotNull() & F.col("new_cases").isNotNull()).select(
-        "location", "new_cases"
-    )
-    joined = rows.join(share_if_small(lookup.select("location", "population")), "location", "inner")
-    rate = F.try_divide(F.col("new_cases") * F.lit(1_000_000.0), F.col("population").cast("double"))
-    # A zero population makes every row's rate NULL, and the sum of NULLs stays NULL.
-    return joined.groupBy("location").agg(F.sum(rate).alias("cases_per_million"))
+    rows = reports.where(F.col("location").isNotNull() & F.col("new_cases").isNotNull())
+    return summed_row_rates(rows, lookup, "new_cases")
 
 
 def continent_totals(reports: DataFrame, lookup: DataFrame) -> DataFrame:

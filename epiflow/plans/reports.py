@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.operators.population import per_million, share_if_small
+from epiflow.operators.population import per_million, share_if_small, summed_row_rates
 from epiflow.operators.ranges import validate_range
 from epiflow.schema import AGGREGATE_LOCATIONS, COVERAGE
 from epiflow.sinks import write_tsv, write_tuples
@@ -99,17 +99,9 @@ def cases_per_million_row_rates_from_lines(
 ) -> DataFrame:
     """Cases per million from raw lines, per line: each line's cases over the population, summed.
 
-    The population lookup is joined to the lines before aggregation and is broadcast when
-    its size allows. Returns ``location, cases_per_million``.
+    Returns ``location, cases_per_million``.
     """
-    lookup = share_if_small(parse_population_lines(population_lines, quotes).select("location", "population"))
-    rate = F.try_divide(F.col("cases") * F.lit(1_000_000.0), F.col("population").cast("double"))
-    return (
-        _counted_cases(lines)
-        .join(lookup, "location", "inner")
-        .groupBy("location")
-        .agg(F.sum(rate).alias("cases_per_million"))
-    )
+    return summed_row_rates(_counted_cases(lines), parse_population_lines(population_lines, quotes), "cases")
 
 
 def total_cases_without_resent(

@@ -31,13 +31,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged output and streaming state.
 
     Uses ``spark.checkpoint.dir`` when set; otherwise a folder under the warehouse, which is
-    then registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
+    then registered as the checkpoint folder so ``DataFrame.checkpoint`` works. On a cluster, a
+    warehouse on one machine's disk can't stand in, and a ``ValueError`` is raised.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_epiflow_work"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -4,20 +4,37 @@ Two layouts are offered: ``location<TAB>value`` in one file sorted by location i
 byte order, and ``(location,value)`` lines, one file per partition, unordered. Numbers are
 printed at full precision (Spark's cast to string), NULL as an empty value.
 
-Earlier output is replaced only after the run has succeeded: the result is first materialized
-in the shared checkpoint folder, and only then written over the target with Spark's overwrite
-mode. A failure while computing the report leaves the earlier output untouched. The single-file
-layout is used only for results already reduced to one row per location.
+A report is written to a folder beside its target, which takes the target's name only when it is
+complete. Earlier output keeps its files under a name of its own, ``<target>.replaced-<id>``, so a
+failure at any point loses none. The single-file layout is used only for results already reduced to
+one row per location.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.session import cut_lineage
 
 
+def _replace(lines: DataFrame, path: str) -> None:
+    """Write text lines to ``path``, moving earlier output aside once the new one is complete."""
+    spark, run = lines.sparkSession, uuid.uuid4().hex
+    target = path.rstrip("/")
+    lines.write.text(f"{target}.writing-{run}")
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    files = place(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = [(f"{target}.writing-{run}", target)]
+    if files.exists(place(target)):
+        moves.insert(0, (target, f"{target}.replaced-{run}"))
+    for old, new in moves:
+        if not files.rename(place(old), place(new)):
+            raise OSError(f"could not rename {old} to {new}")
+
+
 def _text(value: str):
     return F.coalesce(F.col(value).cast("string"), F.lit(""))
 
@@ -36,40 +53,27 @@ def tuple_lines(result: DataFrame, key: str, value: str) -> DataFrame:
 def write_tsv(result: DataFrame, key: str, value: str, path: str) -> DataFrame:
     """Write one sorted tab-separated file without header; return the staged result."""
     staged = cut_lineage(result.select(key, value))
-    (
-        tsv_lines(staged, key, value)
-        .repartition(1)
-        .sortWithinPartitions("_k")
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    _replace(tsv_lines(staged, key, value).repartition(1).sortWithinPartitions("_k").select("value"), path)
     return staged
 
 
 def write_tuples(result: DataFrame, key: str, value: str, path: str) -> DataFrame:
     """Write ``(key,value)`` lines, one file per partition; return the staged result."""
     staged = cut_lineage(result.select(key, value))
-    tuple_lines(staged, key, value).write.mode("overwrite").text(path)
+    _replace(tuple_lines(staged, key, value), path)
     return staged
 
 
 def read_tsv(spark, path: str, key: str, value: str, value_type: str) -> DataFrame:
-    """Read a report written by ``write_tsv`` back into typed columns."""
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(
-        F.get(parts, 0).alias(key), F.nullif(F.get(parts, 1), F.lit("")).cast(value_type).alias(value)
-    )
+    """Read a report written by ``write_tsv`` back into typed columns; keys may hold tabs."""
+    return _read(spark, path, r"(?s)\A(.*)\t([^\t]*)\z", key, value, value_type)
 
 
 def read_tuples(spark, path: str, key: str, value: str, value_type: str) -> DataFrame:
-    """Read ``(key,value)`` lines back; keys may hold commas and parentheses.
-
-    The outer parentheses are stripped and the line is split at its last comma.
-    """
-    inner = F.regexp_extract(F.col("value"), r"^\((.*)\)$", 1)
-    k = F.regexp_extract(inner, r"^(.*),[^,]*$", 1)
-    v = F.regexp_extract(inner, r",([^,]*)$", 1)
-    return spark.read.text(path).select(
-        k.alias(key), F.nullif(v, F.lit("")).cast(value_type).alias(value)
-    )
+    """Read ``(key,value)`` lines back; keys may hold commas and parentheses."""
+    return _read(spark, path, r"(?s)\A\((.*),([^,]*)\)\z", key, value, value_type)
+
+
+def _read(spark, path: str, pattern: str, key: str, value: str, value_type: str) -> DataFrame:
+    k, v = (F.regexp_extract("value", pattern, group) for group in (1, 2))
+    return spark.read.option("lineSep", "\n").text(path).select(k.alias(key), F.nullif(v, F.lit("")).cast(value_type).alias(value))

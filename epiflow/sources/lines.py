@@ -7,7 +7,6 @@ its first field, and malformed lines become NULL fields or quarantine rows, neve
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,12 +118,12 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
 
     Apply it directly to a file scan: the partition count of a scan is known without running
     anything. A large input already split into many partitions is returned as it is, so at
-    scale no shuffle is added. Rows are placed by a hash of their own values, which keeps the
-    placement deterministic when a task is retried without sorting the input first.
+    scale no shuffle is added. Rows are dealt out in turn, so many equal lines don't meet in one
+    task.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, *[F.col(c) for c in lines.columns])
+        return lines.repartition(cores)
     return lines
 
 
@@ -193,19 +192,11 @@ def rejected_report_lines(lines: DataFrame) -> DataFrame:
 def write_parsed_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Write the typed rows and, beside them, the quarantine of rejected lines.
 
-    Lines are parsed once: the parsed lines are kept (memory, spilling to disk) while both
-    tables are written, and recomputed from the input if an executor holding them is lost.
+    Lines are parsed once for each table: at scale that costs less than keeping the whole parsed
+    feed on the executors.
     """
-    parsed = report_fields(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.select(
-            "source_file", "line_no", "date", "location", "new_cases", "new_deaths", "n_fields"
-        ).write.parquet(typed_path)
-        parsed.select("source_file", "line_no", "line", rejection_reason().alias("reason")).where(
-            F.col("reason").isNotNull()
-        ).write.parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parse_report_lines(lines).write.parquet(typed_path)
+    rejected_report_lines(lines).write.parquet(quarantine_path)
 
 
 def population_line_fields(lines: DataFrame, quotes: bool = True) -> DataFrame:
@@ -217,7 +208,7 @@ def population_line_fields(lines: DataFrame, quotes: bool = True) -> DataFrame:
     gives six fields and the line is lost. Either way blank and header lines are skipped, and a line is kept
     only with exactly five fields and a whole-number fifth field.
     """
-    split = quoted_csv_fields("line") if quotes else comma_fields("line")
+    split = quoted_csv_fields("line", 5) if quotes else comma_fields("line")
     parsed = lines.where(F.col("line") != "").select(
         "line_no", split.alias("fields")
     )

@@ -103,7 +103,7 @@ csv_fields = st.lists(
         st.text(" abc;é()", max_size=6),
         st.builds(lambda t: '"' + t.replace('"', '""') + '"', st.text('a,b "', max_size=6)),
     ),
-    min_size=1, max_size=7,
+    min_size=1, max_size=5,
 )
 
 
@@ -111,4 +111,17 @@ csv_fields = st.lists(
 @given(st.lists(csv_fields, min_size=200, max_size=200))
 def test_quoted_fields(spark, rows):
     lines = [",".join(r) for r in rows]
-    assert evaluate(spark, lines, quoted_csv_fields) == [py_quoted_fields(line) for line in lines]
+    want = [f if len(f := py_quoted_fields(line)) == 3 else None for line in lines]
+    assert evaluate(spark, lines, lambda c: quoted_csv_fields(c, 3)) == want
+
+
+def test_awkward_quotes(spark):
+    lines = ['X,Lo"c,Eu', '"' * 40_000 + ",b,c", '"a,b', "5\r,b,c"]
+    got = evaluate(spark, lines, lambda c: quoted_csv_fields(c, 3))
+    assert got[0] == ["X", 'Lo"c', "Eu"] and got[2] is None
+
+
+def test_line_breaks_are_no_part_of_values(spark):
+    assert evaluate(spark, ["5\r", "5\n", "5"], whole_number) == [None, None, 5]
+    assert evaluate(spark, ["2020-01-01\n"], strict_day) == [None]
+    assert len(evaluate(spark, ["a,b,,\r"], comma_fields)[0]) == 4

@@ -9,6 +9,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiflow import sinks
 from epiflow.operators.ranges import RangeError
@@ -91,3 +92,24 @@ def test_empty_result_replaces_earlier_output_with_an_empty_report(spark, scratc
     tuples = f"{scratch}/tuples"
     sinks.write_tuples(empty, "location", "v", tuples)
     assert read_text(tuples) == []
+
+
+def test_keys_with_tabs_and_carriage_returns_round_trip(spark, scratch):
+    rows = [("a\tb", 1), ("c\rd", 2)]
+    df = spark.createDataFrame(rows, "location string, total_cases bigint")
+    for write, read in ((sinks.write_tsv, sinks.read_tsv), (sinks.write_tuples, sinks.read_tuples)):
+        out = f"{scratch}/{write.__name__}"
+        write(df, "location", "total_cases", out)
+        assert sorted(map(tuple, read(spark, out, "location", "total_cases", "bigint").collect())) == rows
+
+
+@pytest.mark.parametrize("write", [sinks.write_tsv, sinks.write_tuples])
+def test_failure_while_writing_keeps_the_earlier_report(spark, scratch, write, monkeypatch):
+    out = f"{scratch}/report"
+    write(spark.createDataFrame([("a", 1)], "k string, v bigint"), "k", "v", out)
+    before = read_text(out)
+    fail = F.raise_error(F.lit("made to fail")).cast("string")
+    monkeypatch.setattr(sinks, "_text", lambda value: fail)
+    with pytest.raises(Exception, match="made to fail"):
+        write(spark.createDataFrame([("b", 2)], "k string, v bigint"), "k", "v", out)
+    assert read_text(out) == before
