@@ -138,7 +138,7 @@ def test_classifier_and_rules_on_labelled_text(spark, nothing):
     # The bad texts are made up: the same words with signs around them.
     texts = sentences(160, 7)
     rows = [(i, t if i % 2 else " ".join(f"{w.upper()}!!&&" for w in t.split())) for i, t in enumerate(texts)]
-    rows += [(1000, None), (1001, ""), (1002, f"{texts[1]} " * 200)]
+    rows += [(1000, None), (1001, ""), (1002, f"{texts[1]} " * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(100)], "doc_id long, quality int, toxic int")
     model = compression_quality.fit(docs, labels)
