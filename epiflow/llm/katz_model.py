@@ -40,7 +40,7 @@ END, START = hashes([b"\n", b"\r"])
 
 def packed(values: np.ndarray) -> bytes:
     """Compress numbers with their first bytes together, then their second bytes, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -239,13 +239,13 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
                 use = use[np.argsort(c.words[use])]
                 place = np.zeros(len(c.words), np.int32)
                 place[use[waits[use] > 0]] = np.arange(int(waits.sum()))
-                per_doc = lambda values: np.bincount(c.doc, values, len(c.ids))
+                per_doc = lambda values: np.bincount(c.doc, values, len(c.ids))
                 facts = (
                     c.ids, (~c.training).astype(np.uint8), c.lengths, per_doc(counts[c.tokens] > 0).astype(np.int32),
                     per_doc(np.log10((counts + 1) / (n_train + n_words + 1))[c.tokens]), per_doc(np.log10(chance)[c.pair]),
                     c.doc[event].astype(np.int32), place[c.first[c.pair[event]]],
                     c.words[use], left[use].astype(np.float32), covered[use].astype(np.float32), waits[use],
-                )
+                )
                 yield _table([(row["chunk"], *map(packed, facts))], SCORED)
 
     found = chunks.join(_answers(back, 1), "chunk").join(_answers(back, 2), "chunk")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -111,7 +114,7 @@ def test_archive_keeps_payloads_once_and_restores_records(spark, scratch):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     archive.write_archive(pages, f"{scratch}/archive")
     got = {r.record_id: tuple(r)[1:] for r in archive.read_records(spark, f"{scratch}/archive").collect()}
-    sha1 = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
+    sha1 = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
     first = {3: "1", 4: "2"}
     assert got == {i: (len((t or "").encode()), sha1(t), "revisit" if i in first else "response", first.get(i)) for i, _, t in rows}
     assert spark.read.parquet(f"{scratch}/archive/payloads").count() == 3
@@ -158,17 +161,36 @@ def test_text_statistics():
     assert likelihood_rules.text_statistics(None) == (0, 0, 0, 0, 0)
 
 
-def test_katz_probabilities_sum_to_one(spark):
-    train = sentences(30, 11, 20)
-    words = sorted({w for t in train for w in t.split()})
-    probes = [(1000 + i, f"{train[0].split()[0]} {w}") for i, w in enumerate([*words, "unseenword"])]
-    first = (5000, train[0].split()[0])
-    docs = spark.createDataFrame([*enumerate(train), *probes, first, (6000, None)], "doc_id long, text string")
-    got = {r.id: r for r in katz_model.scored(docs, F.col("doc_id") < 1000).collect()}
-    assert len(got) == len(train) + len(probes) + 2 and got[0].train_tokens == 30 * 21
-    # log P(first word) from a text of that word alone, less its end; ends are words like others.
-    following = sum(10 ** got[i].score for i, _ in probes)
-    assert 0 < following < 1 and all(r.score < 0 for r in got.values())
+def test_katz_model_equals_a_plain_one(spark):
+    texts = [*sentences(30, 11, 20), None, "", *sentences(5, 12, 20), "never seen words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = [[b"\r", *(t or "").encode().lower().split(), b"\n"] for t in texts]
+    words, pairs = Counter(w for t in tokens[:30] for w in t[1:]), Counter(p for t in tokens[:30] for p in pairwise(t))
+    spectra = [[0, *(sum(n == r for n in counts.values()) for r in range(1, 7)), 0] for counts in (words, pairs)]
+    kept_words, kept_pairs = map(katz_model.discounts, spectra)
+    keep = lambda n, kept: n * kept[n] if n <= katz_model.LARGEST_DISCOUNTED else n - katz_model.SMALL_DISCOUNT
+    total = words.total()
+    alone = {w: keep(n, kept_words) / total for w, n in words.items()}
+    unknown = 1 - sum(alone.values())
+    before = Counter(words) + Counter({b"\r": 30})
+
+    def chance(u, v):
+        if pairs[u, v]:
+            return keep(pairs[u, v], kept_pairs) / before[u]
+        if not before[u]:
+            return alone.get(v, unknown)
+        followers = [w for w in alone if pairs[u, w]]
+        left = 1 - sum(keep(pairs[u, w], kept_pairs) for w in followers) / before[u]
+        return left / (1 - sum(alone[w] for w in followers)) * alone.get(v, unknown)
+
+    for u in [b"\r", *list(words)[:20]]:
+        if u != b"\n":
+            assert sum(chance(u, v) for v in [*words, b"unknown word"]) == pytest.approx(1)
+    for r in katz_model.scored(docs, F.col("doc_id") < 30).collect():
+        own = tokens[r.id]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.id >= 30, len(own) - 1, sum(w in words for w in own[1:]), total)
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in pairwise(own)), abs=1e-4)
+        assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in own[1:]))
     assert katz_model.scored(docs.limit(0), F.lit(True)).count() == 0
 
 
@@ -184,7 +206,7 @@ def test_permutation_is_one(n):
 
 
 def test_shards_are_even_and_reproducible(docs, nothing):
-    place = lambda frame: {r.doc_id: (r._place.shard, r._place.slot) for r in permuted_shards.sharded(frame, [F.col("doc_id"), F.col("text")], 7).collect()}
+    place = lambda frame: {r.doc_id: (r._place.shard, r._place.slot) for r in permuted_shards.sharded(frame, [F.col("doc_id"), F.col("text")], 7).collect()}
     got = place(docs)
     assert got == place(docs.repartition(3)) and len(got) == docs.count()
     for shard in range(7):
