@@ -1,4 +1,4 @@
-"""Detection of raw report files delivered again under another path.
+"""Checks of delivered raw report files: which came again under another path, which were stored whole.
 
 A file's content is its lines in ``line_no`` order. Each file is summarized by a fingerprint
 (line count and two independent order-insensitive 64-bit hash combinations over
@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiflow.functions import whole_number
 from epiflow.operators.population import share_if_small
+from epiflow.schema import REPORT_HEADER_FIRST_FIELD
 from epiflow.session import cut_lineage
 
 
@@ -65,3 +67,37 @@ def resent_files(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.when(differs, F.lit(1))).alias("n_diff"))
     )
     return checked.where(F.col("n_diff") == 0).select("source_file", "original_file", "n_lines")
+
+
+def ingestion_audit(lines: DataFrame, typed: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Balance every delivered file against the rows that ingestion stored from it.
+
+    ``lines`` are the raw lines; ``typed`` and ``quarantine`` are the stored tables (see
+    ``sources.lines.write_parsed_lines``). Blank, header and other lines are counted here anew, and
+    the cases are added up from the text. A file is balanced when every line is accounted for and
+    both sums of cases agree. Each side is added up per file in its tasks before the shuffle, so a
+    very large file is no burden. Returns ``source_file, n_lines, n_blank, n_headers, n_typed,
+    n_rejected, raw_cases, stored_cases, balanced``.
+    """
+    header = F.substring_index("line", ",", 1) == REPORT_HEADER_FIRST_FIELD
+    cases = whole_number(F.get(F.split("line", ",", 4), F.lit(2)))
+    figures = {
+        "n_lines": (lines, F.lit(1)),
+        "n_blank": (lines, F.when(F.col("line") == "", 1)),
+        "n_headers": (lines, F.when(header, 1)),
+        "n_typed": (typed, F.lit(1)),
+        "n_rejected": (quarantine, F.lit(1)),
+        "raw_cases": (lines, F.when(~header, cases)),
+        "stored_cases": (typed, F.col("new_cases")),
+    }
+
+    def part(table: DataFrame) -> DataFrame:
+        own = [(value if source is table else F.lit(None)).cast("bigint").alias(name) for name, (source, value) in figures.items()]
+        return table.select("source_file", *own)
+
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures]
+    balanced = (F.col("n_lines") == F.col("n_blank") + F.col("n_headers") + F.col("n_typed")) & (
+        F.col("raw_cases") == F.col("stored_cases")
+    )
+    parts = part(lines).unionByName(part(typed)).unionByName(part(quarantine))
+    return parts.groupBy("source_file").agg(*sums).withColumn("balanced", balanced)

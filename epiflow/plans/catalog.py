@@ -8,10 +8,12 @@ return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epiflow import sinks
-from epiflow.operators import approx, files, population, quality, ranges, reconcile, totals
+from epiflow.operators import approx, files, population, quality, ranges, reconcile, series, totals
 from epiflow.plans import reports
 from epiflow.session import fresh_dir
 from epiflow.sources import lines as raw
@@ -19,6 +21,8 @@ from epiflow.sources import tables
 
 # Day range used by the fixed deaths-in-range jobs.
 DEFAULT_DEATHS_RANGE = ("2020-03-01", "2020-03-31")
+# Last day whose reports the forecast may use.
+FORECAST_CUTOFF = dt.date(2020, 12, 17)
 
 
 # Totals over the typed report table.
@@ -183,9 +187,35 @@ def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Gap-free series.
+
+
+def harmonized_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One gap-free series per location, spellings merged, written as a table and read back."""
+    out = fresh_dir(spark, "harmonized_daily_series")
+    result = series.harmonized_series(tables.case_reports(spark, tables_dir), _lookup(spark, tables_dir))
+    sinks.write_table(result, out)
+    return spark.read.parquet(out)
+
+
+def high_incidence_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbreak waves: periods with at least 50 weekly cases per 100,000 inhabitants."""
+    return series.high_incidence(tables.case_reports(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def forecast_cases_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily new cases per location for the two weeks after the cut-off day."""
+    return series.forecast_cases(tables.case_reports(spark, tables_dir), FORECAST_CUTOFF)
+
+
 # Data quality.
 
 
+def implausible_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows with over 100 times the location's usual cases around that day."""
+    return series.implausible_counts(tables.case_reports(spark, tables_dir))
+
+
 def validate_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean rows and a quarantine with reasons; return the quarantine."""
     clean, quarantine = quality.split_valid(tables.case_reports(spark, tables_dir))
@@ -291,6 +321,14 @@ def rejected_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def audit_ingested_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw report file balanced against the typed and quarantined rows stored from it."""
+    out = fresh_dir(spark, "audit_ingested_files")
+    lines = raw.spread_for_parsing(tables.report_lines(spark, tables_dir).select("source_file", "line_no", "line"))
+    raw.write_parsed_lines(lines, f"{out}/typed", f"{out}/quarantine")
+    return files.ingestion_audit(lines, spark.read.parquet(f"{out}/typed"), spark.read.parquet(f"{out}/quarantine"))
+
+
 def parse_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One population per location from the raw population listing."""
     return raw.parse_population_lines(tables.population_lines(spark, tables_dir), quotes=True)

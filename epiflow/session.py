@@ -58,3 +58,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def hadoop_files(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the constructor of its path objects."""
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    return place(path).getFileSystem(spark._jsc.hadoopConfiguration()), place

@@ -1,6 +1,6 @@
-"""Text report writers.
+"""Report and table writers that never leave earlier output half replaced.
 
-Two layouts are offered: ``location<TAB>value`` in one file sorted by location in ascending
+Reports come in two layouts: ``location<TAB>value`` in one file sorted by location in ascending
 byte order, and ``(location,value)`` lines, one file per partition, unordered. Numbers are
 printed at full precision (Spark's cast to string), NULL as an empty value.
 
@@ -17,16 +17,15 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.session import cut_lineage
+from epiflow.session import cut_lineage, hadoop_files
 
 
-def _replace(lines: DataFrame, path: str) -> None:
-    """Write text lines to ``path``, moving earlier output aside once the new one is complete."""
-    spark, run = lines.sparkSession, uuid.uuid4().hex
+def _replace(output: DataFrame, path: str, layout: str = "text") -> None:
+    """Write to ``path``, moving earlier output aside once the new one is complete."""
+    spark, run = output.sparkSession, uuid.uuid4().hex
     target = path.rstrip("/")
-    lines.write.text(f"{target}.writing-{run}")
-    place = spark._jvm.org.apache.hadoop.fs.Path
-    files = place(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    output.write.format(layout).save(f"{target}.writing-{run}")
+    files, place = hadoop_files(spark, target)
     moves = [(f"{target}.writing-{run}", target)]
     if files.exists(place(target)):
         moves.insert(0, (target, f"{target}.replaced-{run}"))
@@ -64,6 +63,11 @@ def write_tuples(result: DataFrame, key: str, value: str, path: str) -> DataFram
     return staged
 
 
+def write_table(result: DataFrame, path: str) -> None:
+    """Write a Parquet table, replacing the earlier one only once the new one is complete."""
+    _replace(result, path, "parquet")
+
+
 def read_tsv(spark, path: str, key: str, value: str, value_type: str) -> DataFrame:
     """Read a report written by ``write_tsv`` back into typed columns; keys may hold tabs."""
     return _read(spark, path, r"(?s)\A(.*)\t([^\t]*)\z", key, value, value_type)
