@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.llm.words import hashes, mixed
-from epiflow.session import cut_lineage
+from epiflow.session import fresh_dir, hadoop_files
 
 # A chunk ends with the document that brings it to this many tokens. Beyond some ten thousand chunks,
 # raise it along with the executors' memory.
@@ -170,6 +170,12 @@ def discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return np.where(small, counts * kept[np.where(small, counts, 0).astype(np.int64)], counts - SMALL_DISCOUNT)
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new shared folder and read it back. Its binary columns are packed already."""
+    table.write.option("compression", "uncompressed").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 SCORED = "chunk string, ids binary, held binary, n_tokens binary, n_known binary, base binary, score binary, event_doc binary, event_context binary, contexts binary, left binary, covered binary, asked binary"
 RESULT = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -184,7 +190,8 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
     unknown, with a probability of 1.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    chunks = cut_lineage(tokenized(rows))
+    work = fresh_dir(docs.sparkSession, "katz_model")
+    chunks = _stored(tokenized(rows), f"{work}/chunks")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +212,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
                     counts = np.bincount(place, trains, len(keys)).astype(np.float32)
                     yield _table(_sent(level, parts, row["chunk"], keys, counts, np.zeros(len(keys), np.float32), np.ones(len(keys), np.uint8)), SENT)
 
-    back = cut_lineage(chunks.mapInArrow(send, SENT).groupBy("level", "part").applyInArrow(_added, BACK))
+    back = _stored(chunks.mapInArrow(send, SENT).groupBy("level", "part").applyInArrow(_added, BACK), f"{work}/counts")
     spectra = {level: [0] * (LARGEST_DISCOUNTED + 3) for level in (1, 2)}
     sums = [F.sum(F.get("spectrum", F.lit(i))) for i in range(LARGEST_DISCOUNTED + 3)]
     for level, *counts in back.groupBy("level").agg(*sums).collect():
@@ -249,7 +256,10 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
                 yield _table([(row["chunk"], *map(packed, facts))], SCORED)
 
     found = chunks.join(_answers(back, 1), "chunk").join(_answers(back, 2), "chunk")
-    partial = cut_lineage(found.mapInArrow(score, SCORED))
+    partial = _stored(found.mapInArrow(score, SCORED), f"{work}/partial")
+    files, place_of = hadoop_files(docs.sparkSession, work)
+    for done in ("chunks", "counts"):  # nothing below reads them
+        files.delete(place_of(f"{work}/{done}"), True)
 
     def send_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
