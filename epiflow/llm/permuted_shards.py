@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiflow.llm.words import free_name
+
 # Rows are numbered in this many slices by hash, each on its own.
 SLICES = 4096
 ROUNDS = 6
@@ -22,17 +24,19 @@ def numbered(df: DataFrame, keys: list[Column], into: str = "_row") -> DataFrame
     """Add a row number from 0 over the whole table, without sorting it as a whole.
 
     Rows are ordered by the hash of ``keys``, then by ``keys``; rows equal in all of them are
-    interchangeable. The order depends on nothing else, such as files or partitions.
+    interchangeable. The order depends on nothing else, such as files or partitions. All columns
+    of ``df`` stay; ``into`` must not be one of them.
     """
+    slice_col, start_col, within_col = (free_name(df, name) for name in ("_slice", "_start", "_within"))
     hashed = F.xxhash64(*keys)
     sliced = df.withColumn(into, F.struct(F.shiftrightunsigned(hashed, 52).cast("int").alias("slice"), hashed.alias("hash")))
-    counts = sliced.groupBy(F.col(into)["slice"].alias("_slice")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sliced.groupBy(F.col(into)["slice"].alias(slice_col)).agg(F.count(F.lit(1)).alias("_n"))
     # At most SLICES rows, so the running sum and the broadcast are small whatever the table's size.
-    earlier = F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.select("_slice", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    earlier = F.sum("_n").over(Window.orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select(slice_col, F.coalesce(earlier, F.lit(0)).alias(start_col))
     within = F.row_number().over(Window.partitionBy(F.col(into)["slice"]).orderBy(F.col(into)["hash"], *keys))
-    joined = sliced.withColumn("_within", within).join(F.broadcast(starts), F.col(into)["slice"] == F.col("_slice"))
-    return joined.withColumn(into, F.col("_start") + F.col("_within") - 1).drop("_slice", "_start", "_within")
+    joined = sliced.withColumn(within_col, within).join(F.broadcast(starts), F.col(into)["slice"] == F.col(slice_col))
+    return joined.withColumn(into, F.col(start_col) + F.col(within_col) - 1).drop(slice_col, start_col, within_col)
 
 
 def permute(numbers: np.ndarray, n: int, seed: int = 0) -> np.ndarray:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiflow.llm.words import free_name
+
 # Documents of one source and size class are counted in this many slices, so that none of them
 # is ever numbered as a whole in one task.
 SLICES = 64
@@ -70,7 +72,8 @@ def mixed(
     ``targets`` comes from ``source_targets``. ``copies`` is how often the mix takes the
     document, 0 included; it never exceeds the target over the source's size, rounded up. The
     same input gives the same mix. Documents of size 0, NULL texts among them, are taken like
-    others but add nothing. NULL is a source of its own. All columns of ``docs`` stay.
+    others but add nothing. NULL is a source of its own. All columns of ``docs`` stay;
+    ``into`` must not be one of them.
     """
     own = F.coalesce(size, F.lit(0)).cast("long")
     hashed = F.xxhash64(F.col(id_col), F.lit(seed))
@@ -84,18 +87,19 @@ def mixed(
     steps = steps.select(F.struct("source", "step").alias("class"), _earlier("source", "step").alias("before"))
     slices = counts.select("place", F.struct("place.source", "place.step").alias("class"), _earlier("place.source", "place.step", "place.slice").alias("within"))
     rates = targets.select(F.struct("source").alias("key"), "source_size", "target", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate"))
+    start_col = free_name(placed, "_start")
     starts = (
         slices.join(steps, "class")
         .withColumn("key", F.struct("place.source"))
         .join(rates, "key")
-        .select(F.struct("place", (F.col("before") + F.col("within")).alias("before"), "source_size", "target", "rate").alias("_start"))
+        .select(F.struct("place", (F.col("before") + F.col("within")).alias("before"), "source_size", "target", "rate").alias(start_col))
     )
 
-    start, mine = F.col("_start"), F.col(into)
-    number = start["before"] + F.row_number().over(Window.partitionBy("_start.place").orderBy(mine["hash"], id_col))
+    start, mine = F.col(start_col), F.col(into)
+    number = start["before"] + F.row_number().over(Window.partitionBy(start["place"]).orderBy(mine["hash"], id_col))
     offset = F.pmod(F.xxhash64(start["place"]["source"], F.lit(seed + 1)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     passed = F.floor(number * start["rate"] + offset) - F.floor((number - 1) * start["rate"] + offset)
     taken = placed.join(starts, mine["place"] == start["place"]).withColumn(
         into, F.struct(mine["size"].alias("size"), start["source_size"].alias("source_size"), start["target"].alias("target"), passed.alias("copies"))
     )
-    return taken.drop("_start")
+    return taken.drop(start_col)

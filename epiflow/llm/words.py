@@ -15,6 +15,14 @@ from xxhash import xxh3_64_intdigest
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL and for a text of blanks only."""
 
