@@ -23,6 +23,9 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 # Trusted documents that the target multinomial is counted from, at most.
 TRUSTED_LIMIT = 20_000
+# The corpus shares count as this many trusted n-grams (some eight documents), so that scarce trusted
+# text moves the ratios little.
+PRIOR_GRAMS = 20_000
 # Lowest mean log ratio (natural log, per n-gram) of a kept document.
 MIN_RATIO = -0.35
 
@@ -74,8 +77,9 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """The log ratio (trusted over corpus, add-one smoothed) of every n-gram bucket.
+    """The log ratio (trusted over corpus) of every n-gram bucket.
 
+    The corpus counts are add-one smoothed, the trusted ones towards the corpus shares.
     The corpus counts cover every document. The trusted counts cover at most
     ``TRUSTED_LIMIT`` documents labelled as good and not toxic. Without any, all ratios are 0.
     """
@@ -107,10 +111,9 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     )
     counts = np.zeros((2, 1 << BUCKET_BITS))
     counts[:, table[:, 0]] = table[:, 1:].T
-    if not counts[1].any():
-        return np.zeros(1 << BUCKET_BITS, np.float32)
-    shares = (counts + 1) / (counts.sum(axis=1, keepdims=True) + counts.shape[1])
-    return np.log(shares[1] / shares[0]).astype(np.float32)
+    corpus, trusted = counts
+    share = (corpus + 1) / (corpus.sum() + len(corpus))
+    return np.log((trusted / share + PRIOR_GRAMS) / (trusted.sum() + PRIOR_GRAMS)).astype(np.float32)
 
 
 def statistics_column(text: Column, ratios: np.ndarray) -> Column:

@@ -34,8 +34,7 @@ def tables(spark, tmp_path_factory):
     docs = [(i, t, None, [None, "a", "b"][n % 3], *CLASHING) for n, (i, t) in enumerate(rows)]
     folder = str(tmp_path_factory.mktemp("tables"))
     spark.createDataFrame(docs, SCHEMA).repartition(4).write.parquet(f"{folder}/documents.parquet")
-    # The long text is labelled too: the rules need trusted text in some proportion to the corpus.
-    labels = [(i, i % 2, 0) for i in range(80)] + [(205, 1, 0), (None, None, None), (202, 0, None)]
+    labels = [(i, i % 2, 0) for i in range(80)] + [(None, None, None), (202, 0, None)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     return folder
 
