@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.llm.words import labelled_sample, window_hashes
+from epiflow.llm.words import labelled_ids, window_hashes
+from epiflow.operators.population import share_if_small
 
 BUCKET_BITS = 16
 GRAM_BYTES = 4
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
-# Trusted documents that the target multinomial is counted from, at most.
-TRUSTED_LIMIT = 20_000
 # The corpus shares count as this many trusted n-grams (some eight documents), so that scarce trusted
 # text moves the ratios little.
 PRIOR_GRAMS = 20_000
@@ -80,13 +79,13 @@ def log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """The log ratio (trusted over corpus) of every n-gram bucket.
 
     The corpus counts are add-one smoothed, the trusted ones towards the corpus shares.
-    The corpus counts cover every document. The trusted counts cover at most
-    ``TRUSTED_LIMIT`` documents labelled as good and not toxic. Without any, all ratios are 0.
+    The corpus counts cover every document, the trusted counts every document labelled as good
+    and not toxic. Without any, all ratios are 0.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    trusted = labelled_sample(labels, good, TRUSTED_LIMIT, "doc_id").select(F.col("doc_id").alias("_trusted"))
+    trusted = share_if_small(labelled_ids(labels, good).select(F.col("doc_id").alias("_trusted")))
     marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
-        F.broadcast(trusted), F.col("_id") == F.col("_trusted"), "left"
+        trusted, F.col("_id") == F.col("_trusted"), "left"
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,11 +66,16 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(window_hashes(hashes(words), min(width, len(words))))
 
 
+def labelled_ids(labels: DataFrame, wanted: Column, id_col: str = "doc_id") -> DataFrame:
+    """The distinct ids all of whose label rows satisfy ``wanted``."""
+    ids = labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(F.coalesce(wanted, F.lit(False))).alias("_wanted"))
+    return ids.where("_wanted").select(id_col)
+
+
 def labelled_sample(labels: DataFrame, wanted: Column, limit: int, id_col: str = "doc_id") -> DataFrame:
     """At most ``limit`` ids of labelled rows that satisfy ``wanted``, the same on every run.
 
     Ids are taken in the order of their hash, so the sample is spread over the table. An id
     with several label rows counts only if all of them satisfy ``wanted``.
     """
-    ids = labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(F.coalesce(wanted, F.lit(False))).alias("_wanted"))
-    return ids.where("_wanted").select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(limit)
+    return labelled_ids(labels, wanted, id_col).orderBy(F.xxhash64(id_col), id_col).limit(limit)

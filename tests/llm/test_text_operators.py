@@ -154,6 +154,14 @@ def test_classifier_and_rules_on_labelled_text(spark, nothing):
     assert likelihood_rules.judged(nothing, labels).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=likelihood_rules.GRAM_BYTES)) for _ in range(25_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ratios = likelihood_rules.log_ratios(docs, labels_of(docs))
+    assert min(ratios[likelihood_rules.gram_buckets(t)[0]] for t in texts) >= 0
+
+
 def test_text_statistics():
     window = "a b c d e f g h"
     text = f"{window} x {window}\nsame #\nsame #\n\n\né|"
