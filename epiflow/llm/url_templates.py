@@ -3,7 +3,8 @@
 Pages are counted by host and path, digits in a path being one sign. Going down the path, a
 segment keeps its name only if it is frequent and its labelled pages differ significantly from
 those of the other branches beside it. All other segments become a wildcard, which merges rare
-and similar branches. A template is rejected if its smoothed share of bad pages is high.
+and similar branches. A branch is followed as deep as its paths go, until too few pages are left to
+split or their labels are all alike. A template is rejected if its smoothed share of bad pages is high.
 
 Everything here is DataFrame operations.
 """
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from epiflow.session import cut_lineage
 
-# Path segments with a level of their own in the tree; all below share a last wildcard.
-DEPTH = 4
 # Pages that a named segment needs, and standard errors by which its bad share must differ.
 LEAST_PAGES = 50
 DIFFERENCE = 3.0
@@ -60,9 +59,21 @@ def template_tree(counts: DataFrame) -> DataFrame:
     ``counts`` has ``host, segments, pages, labelled, bad``. Adds ``template``.
     """
     rows = counts.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
+    settled, level = [], 0
+    while True:
+        # Only branches with enough longer paths, and with labels of both kinds, can be split further.
+        longer = F.sum(F.when(F.size("segments") > level, F.col("pages"))).alias("longer")
+        divisible = rows.groupBy("host", "template").agg(longer, *sums).where(
+            (F.col("longer") >= LEAST_PAGES) & (F.col("bad") > 0) & (F.col("bad") < F.col("labelled"))
+        )
+        divisible = divisible.select(F.struct("host", "template").alias("_open"))
+        rows = cut_lineage(rows.join(divisible, F.struct("host", "template") == F.col("_open"), "left"))
+        settled.append(rows.where("_open is null").drop("_open"))
+        rows = rows.where("_open is not null").drop("_open")
+        if rows.isEmpty():
+            return reduce(DataFrame.union, settled)
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
         branches = rows.groupBy("host", "template", "segment").agg(*sums)
         beside = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")])
         others, others_bad = F.col("all_labelled") - F.col("labelled"), F.col("all_bad") - F.col("bad")
@@ -79,8 +90,7 @@ def template_tree(counts: DataFrame) -> DataFrame:
             .withColumn("template", F.concat("template", sign))
             .drop("_branch", "_named", "segment")
         )
-        rows = cut_lineage(rows)  # each level reads the one before it several times
-    return rows
+        level += 1
 
 
 def rejected_paths(urls: DataFrame, labels: DataFrame) -> DataFrame:
@@ -93,7 +103,7 @@ def rejected_paths(urls: DataFrame, labels: DataFrame) -> DataFrame:
     counts = known.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
-    levels = F.split(F.regexp_replace("shape", "^/", ""), "/", DEPTH)
+    levels = F.split(F.regexp_replace("shape", "^/", ""), "/")
     counts = cut_lineage(counts)
     tree = template_tree(counts.withColumn("segments", levels))
     total = counts.agg(F.try_divide(F.sum("bad"), F.sum("labelled")).alias("usual"))

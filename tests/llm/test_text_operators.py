@@ -234,3 +234,14 @@ def test_url_rules_and_templates(spark):
     assert got[3] == got[4] == ("", "", None, "allow") and got[5][:2] == ("h", "")
     assert all(got[i][3] == ("block" if i % 2 else "allow") for i in range(6, 406))
     assert url_templates.judged_urls(pages.limit(0), labels.limit(0), {"net/": "block"}).count() == 0
+
+
+def test_url_templates_reach_deep_sections(spark):
+    rng = random.Random(4)
+    slug = lambda: "".join(rng.choices("abdeklmnorst", k=12))
+    urls = [f"http://a.org/x/y/z/{'spam' if i % 2 else 'news'}/{slug()}" for i in range(400)]
+    urls += [f"http://b.org/1/2/3/4/5/{slug()}/{'spam' if i % 2 else 'news'}/{slug()}{'/more' * (i % 3)}" for i in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(800) if i % 400 < 200], "id long, bad boolean")
+    got = {r.id: r.verdict for r in url_templates.judged_urls(pages, labels, {"net/": "block"}).collect()}
+    assert got == {i: "block" if i % 2 else "allow" for i in range(800)}
