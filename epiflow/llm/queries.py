@@ -15,6 +15,8 @@ from epiflow.llm import (
     archive,
     compression_quality,
     katz_model,
+    lexical_search,
+    license_scan,
     likelihood_rules,
     near_duplicates,
     permuted_shards,
@@ -117,3 +119,31 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), bad.alias("bad"))
     return url_templates.judged_urls(table(spark, tables_dir, "pages"), labels, URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License wording of every document: its places, its labels and how sure they are.
+
+    Phrases that name a license count as sure; passages by the share of words that match.
+    """
+    found = F.col("_licenses")
+    labels, matches = found["phrase_labels"], F.transform(found["passages"], lambda p: p["match"])
+
+    def joined(names: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(names)), ",")
+
+    return license_scan.scanned(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        found["n_words"].alias("n_words"),
+        F.size(labels).cast("long").alias("n_base"),
+        F.array_min(found["phrase_starts"]).alias("first_word"),
+        F.array_max(found["phrase_starts"]).alias("last_word"),
+        joined(labels).alias("base_labels"),
+        joined(F.concat(labels, F.transform(found["passages"], lambda p: p["label"]))).alias("labels"),
+        F.when(F.size(labels) > 0, 1.0).otherwise(F.coalesce(F.array_max(matches), F.lit(0.0))).alias("score"),
+    )
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: one row per item and rank."""
+    return lexical_search.best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

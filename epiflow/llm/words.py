@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# ASCII letters lower-cased, other ASCII characters than letters and digits blank, the rest unchanged.
+_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -33,6 +35,11 @@ def word_count(text: Column) -> Column:
     return count.asNondeterministic()(text)  # so that Spark counts each text once
 
 
+def terms(text: str | None) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters of a text, ASCII letters lower-cased."""
+    return (text or "").encode().translate(_TERM_BYTES).split()
+
+
 def hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hash of each word, equal on every machine."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
