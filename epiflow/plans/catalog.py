@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from epiflow import sinks
-from epiflow.operators import approx, files, population, quality, ranges, reconcile, series, totals
+from epiflow.operators import approx, arrivals, files, names, population, quality, ranges, reconcile, series, totals
 from epiflow.plans import reports
 from epiflow.session import fresh_dir
 from epiflow.sources import lines as raw
@@ -23,6 +23,8 @@ from epiflow.sources import tables
 DEFAULT_DEATHS_RANGE = ("2020-03-01", "2020-03-31")
 # Last day whose reports the forecast may use.
 FORECAST_CUTOFF = dt.date(2020, 12, 17)
+# Month ends for which recent days are estimated.
+NOWCAST_DAYS = tuple(dt.date(2020, month + 1, 1) - dt.timedelta(days=1) for month in range(3, 12))
 
 
 # Totals over the typed report table.
@@ -187,6 +189,16 @@ def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cases_known_at_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each published figure, our cases known by its day and those that arrived later."""
+    return arrivals.known_cases(tables.external_figures(spark, tables_dir), tables.case_reports(spark, tables_dir))
+
+
+def suggest_population_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most similar populated name for each reporting location without a population."""
+    return names.suggested_names(tables.case_reports(spark, tables_dir), _lookup(spark, tables_dir))
+
+
 # Gap-free series.
 
 
@@ -208,6 +220,11 @@ def forecast_cases_by_location(spark: SparkSession, tables_dir: str) -> DataFram
     return series.forecast_cases(tables.case_reports(spark, tables_dir), FORECAST_CUTOFF)
 
 
+def nowcast_recent_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported and expected cases of the two weeks before each month end, March to November."""
+    return arrivals.nowcast(tables.case_reports(spark, tables_dir), NOWCAST_DAYS)
+
+
 # Data quality.
 
 

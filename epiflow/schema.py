@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 COVERAGE = (dt.date(2020, 1, 1), dt.date(2020, 4, 8))
 
 # Locations that are pre-computed aggregates or buckets rather than countries.
-AGGREGATE_LOCATIONS = ("World", "International")
+WORLD = "World"
+AGGREGATE_LOCATIONS = (WORLD, "International")
 
 # Header markers: a report line whose first field is exactly this is a header.
 REPORT_HEADER_FIRST_FIELD = "date"
