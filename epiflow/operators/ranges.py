@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiflow.functions import strict_day
@@ -97,10 +97,10 @@ def deaths_for_requests(
 ) -> tuple[DataFrame, DataFrame]:
     """Answer every valid stored request at once; list the rejected ones beside the answers.
 
-    Reports are reduced to one death total per location and day, limited to the coverage
-    window (a valid range lies inside it). Each valid request is expanded into its days (at
-    most the window's length) and equi-joined on the day, so no range join is needed. The
-    expanded requests are broadcast only when their row count is within the bound.
+    Reports are reduced to running totals per location and day of the coverage window. A range's
+    total is the running total of its last day less that of the day before its first, so a request
+    costs two lookups per location, however long its range is. Requests are broadcast only when
+    their number is within the bound.
 
     Returns ``(answers, rejected)``: ``request_id, location, total_deaths`` and
     ``request_id, status, start_date, end_date``.
@@ -109,21 +109,27 @@ def deaths_for_requests(
     status = request_status(requests, coverage)
     valid = status.where(F.col("status") == "ok")
     rejected = status.where(F.col("status") != "ok")
-    request_days = valid.select(
-        "request_id", F.explode(F.sequence("start_date", "end_date")).alias("date")
-    )
-    daily = (
+    last = F.struct(F.col("end_date").alias("date"), F.lit(1).alias("sign"))
+    before = F.struct(F.date_sub("start_date", 1).alias("date"), F.lit(-1).alias("sign"))
+    ends = valid.select("request_id", F.inline(F.array(last, before)))
+    by_day = Window.partitionBy("location").orderBy("date")
+    running = (
         reports.where(
             F.col("date").between(F.lit(lo), F.lit(hi))
             & F.col("location").isNotNull()
             & F.col("new_deaths").isNotNull()
         )
         .groupBy("location", "date")
-        .agg(F.sum("new_deaths").alias("deaths"))
+        .agg(F.sum("new_deaths").alias("deaths"), F.count(F.lit(1)).alias("n"))
+        .select("location", "date", F.sum("deaths").over(by_day).alias("deaths"), F.sum("n").over(by_day).alias("n"), F.lead("date").over(by_day).alias("next"))
+        # Up to the day before the next reported one, the totals stay the same.
+        .withColumn("date", F.explode(F.sequence("date", F.coalesce(F.date_sub("next", 1), F.lit(hi)))))
     )
     answers = (
-        daily.join(share_if_small(request_days), "date", "inner")
+        running.join(share_if_small(ends), "date", "inner")
         .groupBy("request_id", "location")
-        .agg(F.sum("deaths").alias("total_deaths"))
+        .agg(F.sum(F.col("sign") * F.col("deaths")).alias("total_deaths"), F.sum(F.col("sign") * F.col("n")).alias("n"))
+        .where("n > 0")
+        .drop("n")
     )
     return answers, rejected

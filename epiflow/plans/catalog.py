@@ -326,24 +326,24 @@ def parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows from the raw report lines, written beside their quarantine."""
     out = fresh_dir(spark, "parse_report_lines")
     lines = raw.spread_for_parsing(tables.report_lines(spark, tables_dir).select("source_file", "line_no", "line"))
-    raw.write_parsed_lines(lines, f"{out}/typed", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/typed")
+    raw.write_parsed_lines(lines, out)
+    return raw.stored_rows(spark, out)
 
 
 def rejected_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of raw report lines with the first failed check, written beside the typed rows."""
     out = fresh_dir(spark, "rejected_report_lines")
     lines = raw.spread_for_parsing(tables.report_lines(spark, tables_dir).select("source_file", "line_no", "line"))
-    raw.write_parsed_lines(lines, f"{out}/typed", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    raw.write_parsed_lines(lines, out)
+    return raw.stored_rejects(spark, out)
 
 
 def audit_ingested_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw report file balanced against the typed and quarantined rows stored from it."""
     out = fresh_dir(spark, "audit_ingested_files")
     lines = raw.spread_for_parsing(tables.report_lines(spark, tables_dir).select("source_file", "line_no", "line"))
-    raw.write_parsed_lines(lines, f"{out}/typed", f"{out}/quarantine")
-    return files.ingestion_audit(lines, spark.read.parquet(f"{out}/typed"), spark.read.parquet(f"{out}/quarantine"))
+    raw.write_parsed_lines(lines, out)
+    return files.ingestion_audit(lines, raw.stored_rows(spark, out), raw.stored_rejects(spark, out))
 
 
 def parse_population_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

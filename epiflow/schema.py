@@ -40,6 +40,22 @@ REPORT_LINES = T.StructType(
     ]
 )
 
+# What is stored of raw report lines; only rejected ones keep their text and have a reason.
+PARSED_LINES = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("new_cases", T.LongType()),
+        T.StructField("new_deaths", T.LongType()),
+        T.StructField("n_fields", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 POPULATIONS = T.StructType(
     [
         T.StructField("row_pos", T.LongType()),

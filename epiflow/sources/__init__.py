@@ -10,6 +10,8 @@ from epiflow.sources.lines import (
     read_text_lines,
     rejected_report_lines,
     report_fields,
+    stored_rejects,
+    stored_rows,
     write_parsed_lines,
 )
 from epiflow.sources.tables import (
@@ -41,5 +43,7 @@ __all__ = [
     "report_fields",
     "report_lines",
     "table_path",
+    "stored_rejects",
+    "stored_rows",
     "write_parsed_lines",
 ]

@@ -20,7 +20,7 @@ from epiflow.functions import (
     whole_number,
 )
 from epiflow.operators.population import share_if_small
-from epiflow.schema import POPULATION_HEADER_FIRST_FIELD, REPORT_HEADER_FIRST_FIELD
+from epiflow.schema import PARSED_LINES, POPULATION_HEADER_FIRST_FIELD, REPORT_HEADER_FIRST_FIELD
 from epiflow.session import cut_lineage
 
 
@@ -189,14 +189,29 @@ def rejected_report_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_parsed_lines(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Write the typed rows and, beside them, the quarantine of rejected lines.
+def write_parsed_lines(lines: DataFrame, path: str) -> None:
+    """Parse raw lines once and write typed rows and quarantine as one table.
 
-    Lines are parsed once for each table: at scale that costs less than keeping the whole parsed
-    feed on the executors.
+    The table is partitioned by ``outcome``, ``accepted`` or ``rejected``. Only rejected rows keep
+    their line. Read it with ``stored_rows`` and ``stored_rejects``.
     """
-    parse_report_lines(lines).write.parquet(typed_path)
-    rejected_report_lines(lines).write.parquet(quarantine_path)
+    parsed = report_fields(lines).select("*", evaluated_once(reason=rejection_reason()))
+    rejected = F.col("reason").isNotNull()
+    outcome = F.when(rejected, "rejected").otherwise("accepted")
+    rows = parsed.withColumn("line", F.when(rejected, F.col("line"))).withColumn("outcome", outcome)
+    rows.select(*PARSED_LINES.names).write.partitionBy("outcome").parquet(path)
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every typed row of a table that ``write_parsed_lines`` wrote (see ``parse_report_lines``)."""
+    stored = spark.read.schema(PARSED_LINES).parquet(path)
+    return stored.select("source_file", "line_no", "date", "location", "new_cases", "new_deaths", "n_fields")
+
+
+def stored_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine of such a table (see ``rejected_report_lines``); accepted rows are not read."""
+    stored = spark.read.schema(PARSED_LINES).parquet(path).where(F.col("outcome") == "rejected")
+    return stored.select("source_file", "line_no", "line", "reason")
 
 
 def population_line_fields(lines: DataFrame, quotes: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from epiflow.operators import files, population, quality, series, totals
 from epiflow.plans import reports as line_reports
-from epiflow.sources.lines import write_parsed_lines
+from epiflow.sources.lines import stored_rejects, stored_rows, write_parsed_lines
 from tests.test_operators import d, pops, reports
 
 ARRIVAL = "2020-04-20 00:00:00"
@@ -135,6 +135,11 @@ def test_totals_without_resent_files(spark):
     assert rows(line_reports.total_cases_without_resent(lines, resent)) == [("Aru", 14)]
 
 
+def test_feed_without_data_lines_is_stored_empty(spark, scratch):
+    write_parsed_lines(raw_files(spark, [("headers", 1, [HEADER, ""])]), f"{scratch}/stored")
+    assert stored_rows(spark, f"{scratch}/stored").count() == stored_rejects(spark, f"{scratch}/stored").count() == 0
+
+
 def test_ingestion_audit(spark, scratch):
     lines = raw_files(spark, [
         ("whole", 1, [HEADER, "", "2020-01-05,Aru, 4 ,0", "2020-01-06,Aru,x,0", "bad,Aru,7", ",,,"]),
@@ -142,8 +147,8 @@ def test_ingestion_audit(spark, scratch):
         ("altered", 1, ["2020-01-05,Cim,1,0"]),
         ("headers", 1, [HEADER, "date"]),
     ])
-    write_parsed_lines(lines, f"{scratch}/typed", f"{scratch}/quarantine")
-    typed, quarantine = (spark.read.parquet(f"{scratch}/{name}") for name in ("typed", "quarantine"))
+    write_parsed_lines(lines, f"{scratch}/stored")
+    typed, quarantine = stored_rows(spark, f"{scratch}/stored"), stored_rejects(spark, f"{scratch}/stored")
     good = {
         "whole": (6, 1, 1, 4, 3, 11, 11, True),
         "lost": (3, 0, 1, 2, 0, 3, 3, True),
