@@ -5,13 +5,15 @@ documents that agree in a band are candidates. The same samples are folded into
 (an odd sketch): the bits in which two bitmaps differ tell how many samples differ, precisely so
 for similar sets, and pairs far below the threshold are dropped without reading their texts. A
 second bitmap holds the parity of the whole set. Two of these never differ in more bits than the
-sets differ in shingles, so they rule out further pairs with certainty. What remains is compared
-on the full sets.
+sets differ in shingles, so they rule out further pairs with certainty. A long text fills that
+bitmap, so a third one grows with the set and is looked up for the remaining pairs only. It keeps
+pages that share a long template, but too little else, from being read again for every pair. What
+remains is compared on the full sets.
 
 Large groups stay cheap. Documents with equal sets are one node. The nodes in a bucket are
 first compared with one member each, not with one another. Only nodes that this leaves in
 different groups meet in a second pass, which compares all of them, so no link between groups
-is lost.
+is lost. Its crowded buckets are dealt out over many tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 # standard deviations of the estimate.
 SKETCH_MARGIN = 0.2
 SET_WORDS = 16
+# Nodes of a bucket that one task compares with all of the bucket's.
+BUCKET_PART = 500
 
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, BANDS * BAND_SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 _SAMPLE_NUMBERS = np.arange(BANDS * BAND_SAMPLES, dtype=np.uint64)
@@ -65,6 +69,19 @@ def parity_bitmap(hashes: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
+def full_bitmap(grams: np.ndarray) -> bytes:
+    """A parity bitmap with one to two bits for each member of a set, a power of two in all."""
+    return parity_bitmap(grams, 1 << max(len(grams).bit_length() - 6, 0)).tobytes()
+
+
+def fewest_differences(a: bytes, b: bytes) -> int:
+    """A number of members that two sets differ in at least, by their full bitmaps."""
+    a, b = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    # Folding the larger bitmap gives the one that its set would have at the smaller size.
+    folded = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return int(np.bitwise_count(a ^ folded).sum())
+
+
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """The parity bitmap of the numbered samples."""
     return parity_bitmap(mixed(samples, _SAMPLE_NUMBERS), SKETCH_WORDS)
@@ -77,7 +94,7 @@ def most_differing_bits(similarity: float) -> int:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, band keys, odd sketch and set bitmap.
+    """Per document: set size, a 128-bit digest of the set, band keys, odd sketch and both set bitmaps.
 
     Documents without words have size 0 and null for the rest.
     """
@@ -88,18 +105,18 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataF
             for text in batch.column(1):
                 grams = shingles(text.as_py(), width)
                 if not len(grams):
-                    rows.append((0, None, None, None, None, None))
+                    rows.append((0, *[None] * 6))
                     continue
                 samples = minhash(grams)
                 with np.errstate(over="ignore"):
                     digest = [int(d) for d in (grams.sum(), mixed(grams, grams[::-1]).sum() ^ np.uint64(len(grams)))]
-                rows.append((len(grams), *np.array(digest, np.uint64).view(np.int64).tolist(), band_keys(samples).view(np.int64), odd_sketch(samples), parity_bitmap(grams, SET_WORDS)))
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 3
+                rows.append((len(grams), *np.array(digest, np.uint64).view(np.int64).tolist(), band_keys(samples).view(np.int64), odd_sketch(samples), parity_bitmap(grams, SET_WORDS), full_bitmap(grams)))
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 3 + [pa.binary()]
             columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "d1", "d2", "bands", "sketch", "parity"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "d1", "d2", "bands", "sketch", "parity", "full"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        sign, "id long, n_shingles long, d1 long, d2 long, bands array<long>, sketch array<long>, parity array<long>"
+        sign, "id long, n_shingles long, d1 long, d2 long, bands array<long>, sketch array<long>, parity array<long>, full binary"
     )
 
 
@@ -121,6 +138,23 @@ def may_be_similar(a: Column, b: Column, percent: int) -> Column:
     return close & ((100 + percent) * apart <= (100 - percent) * size)
 
 
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``a, b`` whose full bitmaps (``id, n_shingles, full`` in ``nodes``) allow the similarity."""
+    maps = nodes.select("id", "n_shingles", "full")
+    both = pairs.join(maps.toDF("a", "n_a", "full_a"), "a").join(maps.toDF("b", "n_b", "full_b"), "b").select("a", "b", "n_a", "n_b", "full_a", "full_b")
+
+    def weed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
+            keep = [
+                (100 + percent) * fewest_differences(a.as_py(), b.as_py()) <= (100 - percent) * size
+                for a, b, size in zip(batch.column(4), batch.column(5), sizes, strict=True)
+            ]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    return both.mapInArrow(weed, "a long, b long")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs ``a, b`` whose full shingle sets reach the similarity.
 
@@ -179,7 +213,7 @@ def near_duplicate_groups(
         .select("a", "b")
     )
     first = cut_lineage(first)
-    links = cut_lineage(similar_pairs(first, texts, width, percent))
+    links = cut_lineage(similar_pairs(cut_lineage(possible_pairs(first, nodes, percent)), texts, width, percent))
     groups = connected_components(links)
 
     # Nodes of one bucket that are still in different groups: all such pairs with close sketches.
@@ -188,12 +222,14 @@ def near_duplicate_groups(
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
         .select("id", "band", F.coalesce("component", "id").alias("component"))
     )
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = cut_lineage(placed.join(split.select("band"), "band", "left_semi").join(sketches, "id"))
-    left, right = (apart.select("band", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "sketch")]) for s in "ab")
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BUCKET_PART).cast("int").alias("parts")).where("low < high")
+    apart = cut_lineage(placed.join(split.select("band", "parts"), "band").join(sketches, "id"))
+    parts = {"a": F.pmod(F.xxhash64("id"), "parts").cast("int"), "b": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))}
+    left, right = (apart.select("band", part.alias("part"), *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "sketch")]) for s, part in parts.items())
     close = (F.col("component_a") != F.col("component_b")) & (F.col("id_a") < F.col("id_b")) & may_be_similar(F.col("sketch_a"), F.col("sketch_b"), percent)
-    second = left.join(right, (left["band"] == right["band"]) & close).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    second = cut_lineage(second.join(first, ["a", "b"], "left_anti"))
+    same_part = (left["band"] == right["band"]) & (left["part"] == right["part"])
+    second = left.join(right, same_part & close).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    second = cut_lineage(possible_pairs(second.join(first, ["a", "b"], "left_anti"), nodes, percent))
     more = similar_pairs(second, texts, width, percent)
     groups = connected_components(links.union(more))
 
