@@ -13,7 +13,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from epiflow import sinks
-from epiflow.operators import approx, arrivals, files, names, population, quality, ranges, reconcile, series, totals
+from epiflow.operators import (
+    approx,
+    arrivals,
+    files,
+    levels,
+    names,
+    population,
+    quality,
+    ranges,
+    reconcile,
+    segments,
+    series,
+    summaries,
+    totals,
+)
 from epiflow.plans import reports
 from epiflow.session import fresh_dir
 from epiflow.sources import lines as raw
@@ -156,6 +170,11 @@ def continent_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population.continent_totals(tables.case_reports(spark, tables_dir), _lookup(spark, tables_dir))
 
 
+def totals_at_every_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and their rates for every location, continent and the world, by week and overall."""
+    return levels.totals_at_every_level(tables.case_reports(spark, tables_dir), _lookup(spark, tables_dir))
+
+
 def top_locations_by_cases_per_million(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten locations with the highest cases per million."""
     return population.top_by_rate(cases_per_million(spark, tables_dir), "cases_per_million", 10)
@@ -225,6 +244,11 @@ def nowcast_recent_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.nowcast(tables.case_reports(spark, tables_dir), NOWCAST_DAYS)
 
 
+def turning_points_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of steady daily counts that best describe each location's series."""
+    return segments.steady_stretches(totals.daily_counts(tables.case_reports(spark, tables_dir)))
+
+
 # Data quality.
 
 
@@ -301,6 +325,14 @@ def deaths_for_range_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/answers")
 
 
+def range_request_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations and typical case counts of every valid request, from summaries stored per day."""
+    out = fresh_dir(spark, "range_request_summaries")
+    summaries.daily_summaries(tables.case_reports(spark, tables_dir)).write.parquet(out)
+    valid = range_request_validation(spark, tables_dir).where("status = 'ok'")
+    return summaries.summarized_ranges(valid, spark.read.parquet(out))
+
+
 # Approximate dashboard figures.
 
 
