@@ -73,12 +73,19 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def dictionary(texts: list[str]) -> bytes:
+    """At most ``DICTIONARY_BYTES`` of text; if there is more, texts evenly spread over the list."""
+    share = min(1.0, DICTIONARY_BYTES / max(1, sum(len(t.encode()) for t in texts)))
+    chosen = [t for i, t in enumerate(texts) if int((i + 1) * share) > int(i * share)]
+    return " \n".join(chosen).encode()[:DICTIONARY_BYTES]
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> CompressionModel:
     """Fit on a bounded sample of the labelled documents.
 
-    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad). Half of the sample fills the
-    dictionaries, the other half sets the logistic curve. If either kind is missing, every
-    text scores 0.5.
+    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad). Of each kind ``TRAINING_TEXTS``
+    documents are taken at most. Half of them are for the dictionaries (see ``dictionary``), the other
+    half sets the logistic curve. If either kind is missing, every text scores 0.5.
     """
     sample = [
         labelled_sample(labels, F.col("quality") == kind, TRAINING_TEXTS).select(F.col("doc_id").alias("_labelled"), F.lit(kind).alias("_kind"))
@@ -95,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     texts = [rows["_text"][rows["_kind"] == kind].tolist() for kind in (0, 1)]
     if min(map(len, texts)) < 2:
         return CompressionModel(b"", b"", 0.0, 0.0)
-    bad, good = (" \n".join(t[::2]).encode()[:DICTIONARY_BYTES] for t in texts)
+    bad, good = (dictionary(t[::2]) for t in texts)
     compressors = CompressionModel(good, bad, 0.0, 0.0).compressors()
     x = np.array([size_difference(t, compressors) for kind in texts for t in kind[1::2]])
     y = np.repeat([0.0, 1.0], [len(kind[1::2]) for kind in texts])

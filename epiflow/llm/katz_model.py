@@ -30,6 +30,8 @@ from epiflow.session import fresh_dir, hadoop_files
 # raise it along with the executors' memory.
 CHUNK_TOKENS = 2_000_000
 RANGE_TOKENS = 1_000_000
+# Stands for a NULL id inside the chunks.
+NO_ID = -(2**63)
 # Counts up to this are discounted by Good-Turing; higher ones lose SMALL_DISCOUNT.
 LARGEST_DISCOUNTED = 5
 SMALL_DISCOUNT = 0.01
@@ -72,7 +74,7 @@ def tokenized(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for own, text, trains in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
-                ids.append(own.as_py())
+                ids.append(own.as_py() if own.is_valid else NO_ID)
                 training.append(trains.as_py())
                 texts.append(np.append(hashes((text.as_py() or "").encode().lower().split()), END))
                 size += len(texts[-1])
@@ -280,6 +282,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
                 )
                 score = score + np.bincount(unpacked(row["event_doc"], np.int32), weight[unpacked(row["event_context"], np.int32)], len(ids))
                 columns = (ids, held.astype(bool), n.astype(np.int64), n_known.astype(np.int64), np.full(len(ids), n_train), base, score)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), [f.split()[0] for f in RESULT.split(", ")])
+                arrays = [pa.array(ids, mask=ids == NO_ID), *map(pa.array, columns[1:])]
+                yield pa.RecordBatch.from_arrays(arrays, [f.split()[0] for f in RESULT.split(", ")])
 
     return partial.drop("contexts", "left", "covered", "asked").join(weights, "chunk", "left").mapInArrow(finish, RESULT)

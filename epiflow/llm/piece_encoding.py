@@ -30,8 +30,9 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 SIDE_BY_SIDE_CHARS = 32
-# Distinct words whose encoding a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 250_000
+# Distinct words whose encoding a Python worker remembers, and their characters with those of their ids;
+# beyond either, it starts afresh. In text without spaces a word can be as long as the text.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 250_000, 20_000_000
 # Texts that are split into words at a time.
 SLICE_TEXTS = 200
 _NEVER = np.iinfo(np.int32).max
@@ -225,11 +226,13 @@ class TextCoder:
         self.written = [i.to_bytes(4, "little") if binary else str(i) for i in range(len(self.coder.surfaces))]
         self.ids: dict[str, str | bytes] = {}
         self.changed: dict[str, str] = {}  # words that decode to something else than they were
+        self.chars = 0
 
     def learn(self, words: list[str]) -> None:
         written, surfaces, last_byte = self.written, self.coder.surfaces, max(self.coder.bytes)
         for word, ids in zip(words, self.coder.encode_words(words), strict=True):
             self.ids[word] = self.comma.join([written[i] for i in ids])
+            self.chars += len(word) + len(self.ids[word])
             surface = "".join([surfaces[i] for i in ids]) if min(ids) > last_byte else self.coder.surface(ids)
             if surface[1:] != word:
                 self.changed[word] = surface[1:]
@@ -240,8 +243,8 @@ class TextCoder:
             plain = [(t or "").replace(SPACE, " ") for t in texts[start : start + SLICE_TEXTS]]
             part = [words_of(t) for t in plain]
             new = list(set().union(*part) - self.ids.keys())
-            if len(self.ids) + len(new) > REMEMBERED_WORDS:
-                self.ids, self.changed = {}, {}
+            if len(self.ids) + len(new) > REMEMBERED_WORDS or self.chars + sum(map(len, new)) > REMEMBERED_CHARS:
+                self.ids, self.changed, self.chars = {}, {}, 0
                 new = list(set().union(*part))
             for i in range(0, len(new), 20_000):
                 self.learn(new[i : i + 20_000])

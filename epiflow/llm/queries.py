@@ -70,7 +70,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "archive")
     archive.write_archive(table(spark, tables_dir, "pages"), path)
     records = archive.read_records(spark, path)
-    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+    return records.withColumnRenamed("record_id", "page_id")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import base64
+import datetime
+import glob
+import gzip
 import hashlib
 import math
 import os
@@ -109,17 +112,68 @@ def test_piece_encoding_equals_the_library(spark):
         assert coder.piece_ids(coder.agenda("▁" + r.text.replace(" ", "▁")) if r.text else []) == want
 
 
+def test_remembered_words_are_bounded_by_their_length(monkeypatch):
+    if PIECE_MODEL not in os.listdir(os.environ.get("TOKENIZER_DIR", ".")):
+        pytest.skip("TOKENIZER_DIR names no vocabulary")
+    monkeypatch.setattr(piece_encoding, "REMEMBERED_CHARS", 30_000)
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("漢字仮名交文中国", k=2000)) for _ in range(30)]
+    coder = piece_encoding.TextCoder(piece_model())
+    for text in texts:
+        ((ids, decoded),) = coder.batch([text])
+        assert ids == ",".join(map(str, coder.coder.library.encode(text))) and decoded == text
+        assert coder.chars < 60_000
+
+
+def warc_records(data: bytes) -> list[tuple[dict[str, str], bytes]]:
+    """The records of a WARC file, each cut by the length that its header gives."""
+    found = []
+    while data:
+        header, data = data.split(b"\r\n\r\n", 1)
+        version, *fields = header.decode().split("\r\n")
+        named = dict(field.split(": ", 1) for field in fields)
+        length = int(named["Content-Length"])
+        assert version == "WARC/1.1" and data[length : length + 4] == b"\r\n\r\n"
+        found.append((named, data[:length]))
+        data = data[length + 4 :]
+    return found
+
+
 def test_archive_keeps_payloads_once_and_restores_records(spark, scratch):
     rows = [(3, "http://a/1", "same é"), (1, None, "same é"), (2, "http://a/\r\nx", None), (4, "u", ""), (5, "v", "long\r\n\r\n" * 20_000)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    archive.write_archive(pages, f"{scratch}/archive")
+    taken = datetime.datetime(2021, 5, 6, 7, 8, 9, tzinfo=datetime.UTC)
+    pages = spark.createDataFrame([(*r, taken) for r in rows], "page_id long, url string, html string, taken timestamp")
+    archive.write_archive(pages, f"{scratch}/archive", date_col="taken")
     got = {r.record_id: tuple(r)[1:] for r in archive.read_records(spark, f"{scratch}/archive").collect()}
     sha1 = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
-    first = {3: "1", 4: "2"}
+    first = {3: 1, 4: 2}
     assert got == {i: (len((t or "").encode()), sha1(t), "revisit" if i in first else "response", first.get(i)) for i, _, t in rows}
     assert spark.read.parquet(f"{scratch}/archive/payloads").count() == 3
-    whole = {r.record_id: r.payload.decode() for r in archive.original_records(spark, f"{scratch}/archive").collect()}
-    assert whole == {i: t or "" for i, _, t in rows}
+
+    originals = {r.record_id: f"{r.header}\r\n\r\n".encode() + r.payload + b"\r\n\r\n" for r in archive.original_records(spark, f"{scratch}/archive").collect()}
+    for i, url, text in rows:
+        ((fields, payload),) = warc_records(originals[i])
+        assert payload.decode() == (text or "") and fields["WARC-Type"] == "response" and fields["WARC-Date"] == "2021-05-06T07:08:09Z"
+        assert fields.get("WARC-Target-URI") == (url and url.replace("\r\n", " ")) and fields["WARC-Payload-Digest"] == f"sha1:{sha1(text)}"
+
+    archive.write_warc_files(spark, f"{scratch}/archive", f"{scratch}/warc")
+    written = [record for file in glob.glob(f"{scratch}/warc/*.gz") for record in warc_records(gzip.open(file).read())]
+    texts = {f"<urn:record:{i}>": (t or "", first.get(i)) for i, _, t in rows}
+    assert len(written) == len(rows)
+    for fields, payload in written:
+        text, target = texts[fields["WARC-Record-ID"]]
+        assert payload.decode() == ("" if target else text) and fields.get("WARC-Refers-To") == (target and f"<urn:record:{target}>")
+        assert fields["WARC-Type"] == ("revisit" if target else "response")
+
+
+def test_archive_notices_a_changed_payload(spark, scratch):
+    archive.write_archive(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"), f"{scratch}/archive")
+    other = spark.createDataFrame([(2, "u", "changed")], "page_id long, url string, html string")
+    archive.write_archive(other, f"{scratch}/other")
+    wrong = spark.read.parquet(f"{scratch}/other/payloads").withColumn("digest", F.lit(hashlib.sha256(b"text").hexdigest()))
+    wrong.write.mode("overwrite").parquet(f"{scratch}/archive/payloads")
+    with pytest.raises(Exception, match="does not have its digest"):
+        archive.read_records(spark, f"{scratch}/archive").collect()
 
 
 def test_vector_search_equals_brute_force(spark):
@@ -169,6 +223,13 @@ def test_text_statistics():
     assert likelihood_rules.text_statistics(None) == (0, 0, 0, 0, 0)
 
 
+def test_katz_model_scores_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a b a"), (1, "a b a"), (None, None)], "doc_id long, text string")
+    rows = katz_model.scored(docs, F.lit(True)).collect()
+    assert sorted((r.id is None, r.n_tokens) for r in rows) == [(False, 4), (True, 1), (True, 4)]
+    assert len({r.score for r in rows if r.n_tokens == 4}) == 1
+
+
 def test_katz_model_equals_a_plain_one(spark):
     texts = [*sentences(30, 11, 20), None, "", *sentences(5, 12, 20), "never seen words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
