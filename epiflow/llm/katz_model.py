@@ -1,20 +1,24 @@
-"""Language model with Katz backoff: Good-Turing discounted counts of words and word pairs.
+"""Language model with Katz backoff over sequences of up to a given number of words.
 
-A pair seen in training gets its discounted share of its first word's count. What the discounts
-leave over goes to the unseen followers of that word, in proportion to their own probabilities,
-with a weight that makes all followers sum to exactly one. Words on their own are discounted the same
-way, and what is left there is the probability of the unknown word.
+A sequence seen in training gets its Good-Turing discounted share of the count of its context, the
+words before its last. What the discounts leave over goes to the context's unseen followers, in proportion
+to their probability after the context without its first word, and so on down to single words. A
+weight makes all followers of a context sum to exactly one. Single words are discounted the same way, and
+what is left there is the probability of the unknown word. Sequences of three and more words count
+as seen from their second occurrence on, as is usual.
 
 The corpus is cut into chunks of documents, each a row with its distinct words and its tokens as
 positions among them. Counts live in tables partitioned by hash range: every chunk sends each of
-its distinct words and pairs to the range it falls in, once, with the chunk's own count, and gets
+its distinct sequences to the range it falls in, once, with the chunk's own count, and gets
 the count of the whole corpus back. No word, however frequent, is thus more than one entry per
-chunk. Backoff weights are added up in the same way, over the first word of each pair.
+chunk. A longer sequence is only sent if both shorter ones in it occur more than once; else it can't
+occur twice either. Backoff weights are added up in the same way, by context.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +30,17 @@ from pyspark.sql import functions as F
 from epiflow.llm.words import hashes, mixed
 from epiflow.session import fresh_dir, hadoop_files
 
-# A chunk ends with the document that brings it to this many tokens. Beyond some ten thousand chunks,
-# raise it along with the executors' memory.
-CHUNK_TOKENS = 2_000_000
+# A chunk ends with the document that brings it to this many tokens. A chunk sends at most one row to each
+# range and no empty ones, so there are never more rows than distinct sequences in the chunks.
+CHUNK_TOKENS = 1_500_000
 RANGE_TOKENS = 1_000_000
 # Stands for a NULL id inside the chunks.
 NO_ID = -(2**63)
 # Counts up to this are discounted by Good-Turing; higher ones lose SMALL_DISCOUNT.
 LARGEST_DISCOUNTED = 5
 SMALL_DISCOUNT = 0.01
+# The unseen followers of a context together have at least this probability after the shorter one.
+SMALLEST_REST = 1e-12
 
 # A word can't be a line break, so these two stand for no word.
 END, START = hashes([b"\n", b"\r"])
@@ -88,24 +94,66 @@ def tokenized(docs: DataFrame) -> DataFrame:
 
 
 class Chunk:
-    """The tokens of a chunk with, for each, the word before it and the distinct pair they form."""
+    """The tokens of a chunk and its distinct sequences of each length.
 
-    def __init__(self, row: dict):
+    ``keys[m]`` are the hashes of those with m words; ``first[m]`` and ``last[m]`` say which shorter ones they
+    begin and end with, ``at[m]`` which one ends at each token. The start of a text counts as a
+    word before its first. Where a text has too few words before a token, ``at[m]`` is -1.
+    """
+
+    def __init__(self, row: dict, order: int):
         self.ids, self.lengths = unpacked(row["ids"], np.int64), unpacked(row["lengths"], np.int32)
         self.training = unpacked(row["training"], np.uint8).astype(bool)
-        self.words = np.append(unpacked(row["words"], np.uint64), START)
-        self.tokens = unpacked(row["tokens"], np.int32)
-        self.doc = np.repeat(np.arange(len(self.ids)), self.lengths)
-        before = np.empty_like(self.tokens)
-        before[1:] = self.tokens[:-1]
-        before[np.cumsum(self.lengths) - self.lengths] = len(self.words) - 1
-        pairs, self.pair = np.unique(before.astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
-        first, second = np.divmod(pairs, len(self.words))
-        keys = mixed(self.words[first], self.words[second])
-        order = np.argsort(keys)  # pairs in the order of their keys, as the tables have them
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        self.pair, self.keys, self.first, self.second = place[self.pair], keys[order], first[order], second[order]
+        self.doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
+        starts = np.cumsum(self.lengths) - self.lengths
+        place = np.arange(len(self.doc)) - starts[self.doc]
+        words, tokens = unpacked(row["words"], np.uint64), unpacked(row["tokens"], np.int32)
+        self.keys, self.at = {1: np.append(words, START)}, {1: tokens}
+        self.first: dict[int, np.ndarray] = {}
+        self.last: dict[int, np.ndarray] = {}
+        for m in range(2, order + 1):
+            shorter, ends = self.keys[m - 1], self.at[m - 1]
+            before = np.roll(ends, 1)
+            if m == 2:
+                before[starts] = len(words)
+            whole = place >= m - 2
+            pairs, which = np.unique(before[whole].astype(np.int64) * len(shorter) + ends[whole], return_inverse=True)
+            first, last = (part.astype(np.int32) for part in np.divmod(pairs, len(shorter)))
+            keys = mixed(shorter[first], shorter[last])
+            by_key = np.argsort(keys)  # in the order of the tables
+            rank = np.empty(len(keys), np.int32)
+            rank[by_key] = np.arange(len(keys))
+            self.keys[m], self.first[m], self.last[m] = keys[by_key], first[by_key], last[by_key]
+            self.at[m] = np.full(len(tokens), -1, np.int32)
+            self.at[m][whole] = rank[which]
+
+    def counts(self, m: int) -> np.ndarray:
+        """How often each sequence of m words occurs in the chunk's training documents."""
+        used = (self.at[m] >= 0) & self.training[self.doc]
+        return np.bincount(self.at[m][used], minlength=len(self.keys[m]))
+
+    def sent(self, m: int, shorter: np.ndarray | None) -> np.ndarray:
+        """Which sequences of m words the tables are asked for, given the corpus counts of the shorter ones."""
+        if m == 1:
+            return np.arange(len(self.keys[1])) < len(self.keys[1]) - 1  # all but the start
+        if m == 2:
+            return np.ones(len(self.keys[2]), bool)
+        return (shorter[self.first[m]] > 1) & (shorter[self.last[m]] > 1)
+
+    def totals(self, row: dict, order: int) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+        """Counts of the whole corpus, and the sequences that this chunk is to account for.
+
+        Sequences that weren't sent occur once at most, so the chunk's own count is all there is.
+        """
+        totals: dict[int, np.ndarray] = {}
+        owned: dict[int, np.ndarray] = {}
+        for m in range(1, order + 1):
+            sent = self.sent(m, totals.get(m - 1))
+            totals[m] = self.counts(m).astype(np.float64)
+            owned[m] = totals[m] > 0
+            totals[m][sent] = _joined(row[f"answers{m}"], "totals", np.float64)
+            owned[m][sent] = _joined(row[f"answers{m}"], "owned", np.uint8) > 0
+        return totals, owned
 
 
 SENT = "level int, part int, chunk string, keys binary, values binary, more binary, asked binary"
@@ -127,10 +175,10 @@ def _added(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     keys = [unpacked(r["keys"], np.uint64) for r in rows]
     distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals, more = (np.bincount(place, np.concatenate([unpacked(r[c], np.float32) for r in rows]), len(distinct)) for c in ("values", "more"))
+    totals, more = (np.bincount(place, np.concatenate([unpacked(r[c], kind) for r in rows]), len(distinct)) for c, kind in (("values", np.float32), ("more", np.float64)))
     owned = np.zeros(len(place), np.uint8)
     owned[first] = 1
-    spectrum = np.bincount(np.minimum(totals, LARGEST_DISCOUNTED + 2).astype(np.int64), minlength=LARGEST_DISCOUNTED + 3).tolist()
+    spectrum = [*np.bincount(np.minimum(totals, LARGEST_DISCOUNTED + 2).astype(np.int64), minlength=LARGEST_DISCOUNTED + 3).tolist(), int(totals.sum())]
     out, start = [], 0
     for r, own in zip(rows, keys, strict=True):
         asked = unpacked(r["asked"], np.uint8).astype(bool)
@@ -182,107 +230,156 @@ SCORED = "chunk string, ids binary, held binary, n_tokens binary, n_known binary
 RESULT = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def least_count(m: int) -> int:
+    """From how many occurrences on a sequence of m words counts as seen."""
+    return 1 if m <= 2 else 2
+
+
+def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 3) -> DataFrame:
     """Train on the documents that satisfy ``training`` and score every document.
 
-    Returns one row per document: ``id, held_out, n_tokens, n_known, train_tokens, base_score,
-    score``. ``score`` is the log10 probability of the words and the end. ``base_score`` is the same
-    for single words with add-one counts, ``n_known`` the number of tokens seen in training.
-    NULL and empty texts are an end alone. Without any training document every token is
-    unknown, with a probability of 1.
+    ``order`` (at least 2) is the number of words in the longest sequences. Returns one row per document:
+    ``id, held_out, n_tokens, n_known, train_tokens, base_score, score``. ``score`` is the log10
+    probability of the words and the end. ``base_score`` is the same for single words with
+    add-one counts, ``n_known`` the number of tokens seen in training. NULL and empty texts are
+    an end alone; documents with a NULL id are counted and scored like others. Without any training
+    document every token is unknown, with a probability of 1.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     work = fresh_dir(docs.sparkSession, "katz_model")
     chunks = _stored(tokenized(rows), f"{work}/chunks")
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                lengths, trains = unpacked(row["lengths"], np.int32), unpacked(row["training"], np.uint8)
-                yield _table([(int(lengths.sum()), int(lengths[trains > 0].sum()), int(trains.sum()))], "tokens long, train long, docs long")
-
-    sizes = chunks.select("lengths", "training").mapInArrow(measure, "tokens long, train long, docs long")
-    n_all, n_train, n_docs = (x or 0 for x in sizes.agg(F.sum("tokens"), F.sum("train"), F.sum("docs")).first())
+    levels = range(1, order + 1)
+    n_all, n_docs, occurrences = _sizes(chunks, order)
+    n_train = occurrences[1]
     parts = n_all // RANGE_TOKENS + 1
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                c = Chunk(row)
-                trains = c.training[c.doc].astype(np.float32)
-                for level, keys, place in ((1, c.words[:-1], c.tokens), (2, c.keys, c.pair)):
-                    counts = np.bincount(place, trains, len(keys)).astype(np.float32)
-                    yield _table(_sent(level, parts, row["chunk"], keys, counts, np.zeros(len(keys), np.float32), np.ones(len(keys), np.uint8)), SENT)
-
-    back = _stored(chunks.mapInArrow(send, SENT).groupBy("level", "part").applyInArrow(_added, BACK), f"{work}/counts")
-    spectra = {level: [0] * (LARGEST_DISCOUNTED + 3) for level in (1, 2)}
-    sums = [F.sum(F.get("spectrum", F.lit(i))) for i in range(LARGEST_DISCOUNTED + 3)]
-    for level, *counts in back.groupBy("level").agg(*sums).collect():
-        spectra[level] = counts
-    kept_words, kept_pairs = discounts(spectra[1]), discounts(spectra[2])
-    n_words = sum(spectra[1][1:])
-    known = spectra[1]
-    # The unknown word gets what the discounts of all known words leave.
-    small = np.arange(1, LARGEST_DISCOUNTED + 1)
-    left_over = float(((1 - kept_words[small]) * small * np.array(known)[small]).sum()) + SMALL_DISCOUNT * sum(known[LARGEST_DISCOUNTED + 1 :])
-    unknown = left_over / n_train if n_train else 1.0
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                c = Chunk(row)
-                counts, pairs = _joined(row["answers1"], "totals", np.float64), _joined(row["answers2"], "totals", np.float64)
-                alone = np.where(counts > 0, discounted(counts, kept_words) / max(1, n_train), unknown)
-                before = np.append(counts, n_docs)[c.first]
-                kept = discounted(pairs, kept_pairs)
-                seen = pairs > 0
-                chance = np.where(seen, kept / np.maximum(before, 1), alone[c.second])
-                mine = (_joined(row["answers2"], "owned", np.uint8) > 0) & seen
-                left = np.bincount(c.first[mine], (pairs - kept)[mine] / before[mine], len(c.words))
-                covered = np.bincount(c.first[mine], alone[c.second[mine]], len(c.words))
-                # Unseen pairs after a known word wait for that word's backoff weight.
-                event = np.flatnonzero((~seen & (before > 0))[c.pair])
-                waits = np.zeros(len(c.words), np.uint8)
-                waits[c.first[c.pair[event]]] = 1
-                use = np.flatnonzero((left > 0) | (waits > 0))
-                use = use[np.argsort(c.words[use])]
-                place = np.zeros(len(c.words), np.int32)
-                place[use[waits[use] > 0]] = np.arange(int(waits.sum()))
-                per_doc = lambda values: np.bincount(c.doc, values, len(c.ids))
-                facts = (
-                    c.ids, (~c.training).astype(np.uint8), c.lengths, per_doc(counts[c.tokens] > 0).astype(np.int32),
-                    per_doc(np.log10((counts + 1) / (n_train + n_words + 1))[c.tokens]), per_doc(np.log10(chance)[c.pair]),
-                    c.doc[event].astype(np.int32), place[c.first[c.pair[event]]],
-                    c.words[use], left[use].astype(np.float32), covered[use].astype(np.float32), waits[use],
-                )
-                yield _table([(row["chunk"], *map(packed, facts))], SCORED)
-
-    found = chunks.join(_answers(back, 1), "chunk").join(_answers(back, 2), "chunk")
-    partial = _stored(found.mapInArrow(score, SCORED), f"{work}/partial")
+    def send(row: dict, wanted: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+        c = Chunk(row, wanted[-1])
+        shorter = c.totals(row, wanted[0] - 1)[0].get(wanted[0] - 1)
+        for m in wanted:
+            sent = c.sent(m, shorter)
+            keys = c.keys[m][sent]
+            yield _table(_sent(m, parts, row["chunk"], keys, c.counts(m)[sent].astype(np.float32), np.zeros(len(keys)), np.ones(len(keys), np.uint8)), SENT)
+
+    known, kept, n_words = chunks, {}, 0
+    for wanted in ((1, 2), *((m,) for m in range(3, order + 1))):
+        messages = known.mapInArrow(_each_row(partial(send, wanted=wanted)), SENT)
+        back = _stored(messages.groupBy("level", "part").applyInArrow(_added, BACK), f"{work}/counts{wanted[-1]}")
+        sums = [F.sum(F.get("spectrum", F.lit(i))) for i in range(LARGEST_DISCOUNTED + 4)]
+        found = {level: counts for level, *counts in back.groupBy("level").agg(*sums).collect()}
+        for m in wanted:
+            *spectrum, total = found.get(m, [0] * (LARGEST_DISCOUNTED + 4))
+            spectrum[1] += occurrences[m] - total  # those that weren't sent occur once
+            kept[m] = discounts(spectrum)
+            known = known.join(_answers(back, m), "chunk", "left")
+            if m == 1:
+                n_words = sum(spectrum[1:])
+                # The unknown word gets what the discounts of all known words leave.
+                left_over = sum((1 - kept[1][r]) * r * spectrum[r] for r in range(1, LARGEST_DISCOUNTED + 1)) + SMALL_DISCOUNT * sum(spectrum[LARGEST_DISCOUNTED + 1 :])
+                unknown = float(left_over) / n_train if n_train else 1.0
+
+    def score(row: dict) -> Iterator[pa.RecordBatch]:
+        c = Chunk(row, order)
+        totals, owned = c.totals(row, order)
+        words = totals[1][:-1]
+        chances = {1: np.where(words > 0, discounted(words, kept[1]) / max(1, n_train), unknown)}
+        totals[1][-1] = n_docs  # the start comes before every text
+        result = np.zeros(len(c.doc))
+        open_ = np.ones(len(c.doc), bool)  # tokens without a probability so far
+        contexts, left, covered, waits, event_doc, event_context = ([] for _ in range(6))
+        for m in range(2, order + 1):
+            before = totals[m - 1][c.first[m]]
+            seen = totals[m] >= least_count(m)
+            stays = np.where(seen, discounted(totals[m], kept[m]), 0)
+            chances[m] = np.where(seen, stays / np.maximum(before, 1), np.nan)
+        for m in range(order, 1, -1):
+            first, n = c.first[m], len(c.keys[m - 1])
+            before = totals[m - 1][first]
+            seen = totals[m] >= least_count(m)
+            splits = before >= least_count(m)  # other contexts have no seen followers
+            at = np.flatnonzero(open_ & (c.at[m] >= 0))
+            hit = at[seen[c.at[m][at]]]
+            result[hit] = np.log10(chances[m][c.at[m][hit]])
+            open_[hit] = False
+            # Unseen followers wait for their context's backoff weight.
+            event = at[(~seen & splits)[c.at[m][at]]]
+            mine = owned[m] & splits
+            lost = totals[m][mine] - np.where(seen, discounted(totals[m], kept[m]), 0)[mine]
+            own_left = np.bincount(first[mine], lost / before[mine], n)
+            mine &= seen
+            own_covered = np.bincount(first[mine], chances[m - 1][c.last[m][mine]], n)
+            asked = np.zeros(n, np.uint8)
+            asked[first[c.at[m][event]]] = 1
+            use = np.flatnonzero((own_left > 0) | (asked > 0))
+            place = np.cumsum(asked, dtype=np.int32) - 1 + sum(int(w.sum()) for w in waits)
+            event_doc.append(c.doc[event])
+            event_context.append(place[first[c.at[m][event]]])
+            for values, new in ((contexts, c.keys[m - 1][use]), (left, own_left[use]), (covered, own_covered[use]), (waits, asked[use])):
+                values.append(new)
+        result[open_] = np.log10(chances[1][c.at[1][open_]])
+
+        # Weights come back in the order of their contexts' hashes.
+        by_key = np.argsort(np.concatenate(contexts))
+        keys, own_left, own_covered, asked = (np.concatenate(values)[by_key] for values in (contexts, left, covered, waits))
+        place = np.empty(int(asked.sum()), np.int32)
+        place[(np.cumsum(np.concatenate(waits)) - 1)[by_key[asked > 0]]] = np.arange(len(place))
+
+        def per_doc(values: np.ndarray) -> np.ndarray:
+            return np.bincount(c.doc, values, len(c.ids))
+
+        facts = (
+            c.ids, (~c.training).astype(np.uint8), c.lengths, per_doc(words[c.at[1]] > 0).astype(np.int32),
+            per_doc(np.log10((words + 1) / (n_train + n_words + 1))[c.at[1]]), per_doc(result),
+            np.concatenate(event_doc), place[np.concatenate(event_context)], keys, own_left.astype(np.float32), own_covered, asked,
+        )
+        yield _table([(row["chunk"], *map(packed, facts))], SCORED)
+
+    unweighted = _stored(known.mapInArrow(_each_row(score), SCORED), f"{work}/unweighted")
     files, place_of = hadoop_files(docs.sparkSession, work)
-    for done in ("chunks", "counts"):  # nothing below reads them
+    for done in ("chunks", *(f"counts{m}" for m in levels[1:])):  # nothing below reads them
         files.delete(place_of(f"{work}/{done}"), True)
 
-    def send_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                values = (unpacked(row[c], kind) for c, kind in (("contexts", np.uint64), ("left", np.float32), ("covered", np.float32), ("asked", np.uint8)))
-                yield _table(_sent(3, parts, row["chunk"], *values), SENT)
+    def send_contexts(row: dict) -> Iterator[pa.RecordBatch]:
+        values = (unpacked(row[c], kind) for c, kind in (("contexts", np.uint64), ("left", np.float32), ("covered", np.float64), ("asked", np.uint8)))
+        yield _table(_sent(0, parts, row["chunk"], *values), SENT)
 
-    contexts = partial.select("chunk", "contexts", "left", "covered", "asked").mapInArrow(send_contexts, SENT)
-    weights = _answers(contexts.groupBy("level", "part").applyInArrow(_added, BACK), 3)
+    contexts = unweighted.select("chunk", "contexts", "left", "covered", "asked").mapInArrow(_each_row(send_contexts), SENT)
+    weights = _answers(contexts.groupBy("level", "part").applyInArrow(_added, BACK), 0)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(row: dict) -> Iterator[pa.RecordBatch]:
+        left, covered = (_joined(row["answers0"], c, np.float64) for c in ("totals", "more"))
+        weight = np.log10(left / np.maximum(1 - covered, SMALLEST_REST))
+        ids, held, n, n_known, base, result = (
+            unpacked(row[c], kind) for c, kind in (("ids", np.int64), ("held", np.uint8), ("n_tokens", np.int32), ("n_known", np.int32), ("base", np.float64), ("score", np.float64))
+        )
+        result = result + np.bincount(unpacked(row["event_doc"], np.int32), weight[unpacked(row["event_context"], np.int32)], len(ids))
+        columns = (held.astype(bool), n.astype(np.int64), n_known.astype(np.int64), np.full(len(ids), n_train), base, result)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == NO_ID), *map(pa.array, columns)], [f.split()[0] for f in RESULT.split(", ")])
+
+    return unweighted.drop("contexts", "left", "covered", "asked").join(weights, "chunk", "left").mapInArrow(_each_row(finish), RESULT)
+
+
+def _each_row(work: Callable[[dict], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Do ``work`` on one chunk after the other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                left, covered = (_joined(row["answers3"], c, np.float64) for c in ("totals", "more"))
-                weight = np.log10(left / np.maximum(1 - covered, unknown))
-                ids, held, n, n_known, base, score = (
-                    unpacked(row[c], kind) for c, kind in (("ids", np.int64), ("held", np.uint8), ("n_tokens", np.int32), ("n_known", np.int32), ("base", np.float64), ("score", np.float64))
-                )
-                score = score + np.bincount(unpacked(row["event_doc"], np.int32), weight[unpacked(row["event_context"], np.int32)], len(ids))
-                columns = (ids, held.astype(bool), n.astype(np.int64), n_known.astype(np.int64), np.full(len(ids), n_train), base, score)
-                arrays = [pa.array(ids, mask=ids == NO_ID), *map(pa.array, columns[1:])]
-                yield pa.RecordBatch.from_arrays(arrays, [f.split()[0] for f in RESULT.split(", ")])
-
-    return partial.drop("contexts", "left", "covered", "asked").join(weights, "chunk", "left").mapInArrow(finish, RESULT)
+            for i in range(len(batch)):
+                yield from work(batch.slice(i, 1).to_pylist()[0])
+
+    return run
+
+
+def _sizes(chunks: DataFrame, order: int) -> tuple[int, int, dict[int, int]]:
+    """Number of tokens, of training documents, and of training sequences of each length."""
+    names = ["tokens", "docs", *(f"n{m}" for m in range(1, order + 1))]
+    schema = ", ".join(f"{name} long" for name in names)
+
+    def measure(row: dict) -> Iterator[pa.RecordBatch]:
+        lengths = unpacked(row["lengths"], np.int32).astype(np.int64)
+        trains = lengths[unpacked(row["training"], np.uint8) > 0]
+        longer = [int(np.maximum(trains - max(0, m - 2), 0).sum()) for m in range(1, order + 1)]
+        yield _table([(int(lengths.sum()), len(trains), *longer)], schema)
+
+    n_all, n_docs, *found = chunks.select("lengths", "training").mapInArrow(_each_row(measure), schema).agg(*map(F.sum, names)).first()
+    return n_all or 0, n_docs or 0, {m: n or 0 for m, n in enumerate(found, 1)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import datetime
+import functools
 import glob
 import gzip
 import hashlib
@@ -11,7 +12,6 @@ import math
 import os
 import random
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -230,37 +230,49 @@ def test_katz_model_scores_documents_without_an_id(spark):
     assert len({r.score for r in rows if r.n_tokens == 4}) == 1
 
 
-def test_katz_model_equals_a_plain_one(spark):
+@pytest.mark.parametrize(("order", "chunk"), [(2, 10_000), (3, 10_000), (3, 150), (4, 150)])
+def test_katz_model_equals_a_plain_one(spark, monkeypatch, order, chunk):
+    monkeypatch.setattr(katz_model, "CHUNK_TOKENS", chunk)
+    monkeypatch.setattr(katz_model, "RANGE_TOKENS", 400)
     texts = [*sentences(30, 11, 20), None, "", *sentences(5, 12, 20), "never seen words"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    tokens = [[b"\r", *(t or "").encode().lower().split(), b"\n"] for t in texts]
-    words, pairs = Counter(w for t in tokens[:30] for w in t[1:]), Counter(p for t in tokens[:30] for p in pairwise(t))
-    spectra = [[0, *(sum(n == r for n in counts.values()) for r in range(1, 7)), 0] for counts in (words, pairs)]
-    kept_words, kept_pairs = map(katz_model.discounts, spectra)
-    keep = lambda n, kept: n * kept[n] if n <= katz_model.LARGEST_DISCOUNTED else n - katz_model.SMALL_DISCOUNT
-    total = words.total()
-    alone = {w: keep(n, kept_words) / total for w, n in words.items()}
-    unknown = 1 - sum(alone.values())
-    before = Counter(words) + Counter({b"\r": 30})
-
-    def chance(u, v):
-        if pairs[u, v]:
-            return keep(pairs[u, v], kept_pairs) / before[u]
-        if not before[u]:
-            return alone.get(v, unknown)
-        followers = [w for w in alone if pairs[u, w]]
-        left = 1 - sum(keep(pairs[u, w], kept_pairs) for w in followers) / before[u]
-        return left / (1 - sum(alone[w] for w in followers)) * alone.get(v, unknown)
-
-    for u in [b"\r", *list(words)[:20]]:
-        if u != b"\n":
-            assert sum(chance(u, v) for v in [*words, b"unknown word"]) == pytest.approx(1)
-    for r in katz_model.scored(docs, F.col("doc_id") < 30).collect():
+    texts[20:28] = [f"{texts[i][:60]} {texts[i + 1]}" for i in range(8)]  # some long sequences occur twice and more
+    texts[33] = f"{texts[3]} {texts[33]}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    tokens = [(b"\r", *(t or "").encode().lower().split(), b"\n") for t in texts]
+    # Sequences of m tokens; the start alone is none, but comes before every text.
+    counts = {m: Counter(t[i : i + m] for t in tokens[:30] for i in range(m == 1, len(t) - m + 1)) for m in range(1, order + 1)}
+    kept = {m: katz_model.discounts([0, *(sum(n == r for n in c.values()) for r in range(1, 7)), 0]) for m, c in counts.items()}
+    total, vocabulary = counts[1].total(), [w for (w,) in counts[1]]
+
+    def stays(s):
+        n = counts[len(s)][s]
+        if n < (1 if len(s) < 3 else 2):
+            return 0
+        return n * kept[len(s)][n] if n <= katz_model.LARGEST_DISCOUNTED else n - katz_model.SMALL_DISCOUNT
+
+    unknown = 1 - sum(map(stays, counts[1])) / total
+
+    @functools.cache
+    def weight(context):
+        seen = [w for w in vocabulary if stays((*context, w))]
+        before = 30 if context == (b"\r",) else counts[len(context)][context]
+        return (1 - sum(stays((*context, w)) for w in seen) / before) / (1 - sum(chance(context[1:], w) for w in seen)) if seen else 1
+
+    @functools.cache
+    def chance(context, w):
+        if not context:
+            return stays((w,)) / total or unknown
+        before = 30 if context == (b"\r",) else counts[len(context)][context]
+        return stays((*context, w)) / before if stays((*context, w)) else weight(context) * chance(context[1:], w)
+
+    for context in [tokens[3][i : i + order - 1] for i in range(8)]:
+        assert sum(chance(context, w) for w in [*vocabulary, b"unknown word"]) == pytest.approx(1)
+    for r in katz_model.scored(docs, F.col("doc_id") < 30, order=order).collect():
         own = tokens[r.id]
-        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.id >= 30, len(own) - 1, sum(w in words for w in own[1:]), total)
-        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in pairwise(own)), abs=1e-4)
-        assert r.base_score == pytest.approx(sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in own[1:]))
-    assert katz_model.scored(docs.limit(0), F.lit(True)).count() == 0
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.id >= 30, len(own) - 1, sum((w,) in counts[1] for w in own[1:]), total)
+        assert r.score == pytest.approx(sum(math.log10(chance(own[max(0, i - order + 1) : i], own[i])) for i in range(1, len(own))), abs=1e-4)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[1][w,] + 1) / (total + len(vocabulary) + 1)) for w in own[1:]))
+    assert katz_model.scored(docs.limit(0), F.lit(True), order=order).count() == 0
 
 
 def test_discounts_leave_something():
