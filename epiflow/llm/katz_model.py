@@ -32,8 +32,11 @@ from epiflow.session import fresh_dir, hadoop_files
 
 # A chunk ends with the document that brings it to this many tokens. A chunk sends at most one row to each
 # range and no empty ones, so there are never more rows than distinct sequences in the chunks.
-CHUNK_TOKENS = 1_500_000
+CHUNK_TOKENS = 2_000_000
 RANGE_TOKENS = 1_000_000
+# Hashes of longer sequences keep 56 bits, which saves an eighth of what is sent. An unseen sequence is taken
+# for a seen one once in 70,000 times if there are a trillion of them.
+KEY_BITS = np.uint64(2**64 - 2**8)
 # Stands for a NULL id inside the chunks.
 NO_ID = -(2**63)
 # Counts up to this are discounted by Good-Turing; higher ones lose SMALL_DISCOUNT.
@@ -119,7 +122,7 @@ class Chunk:
             whole = place >= m - 2
             pairs, which = np.unique(before[whole].astype(np.int64) * len(shorter) + ends[whole], return_inverse=True)
             first, last = (part.astype(np.int32) for part in np.divmod(pairs, len(shorter)))
-            keys = mixed(shorter[first], shorter[last])
+            keys = mixed(shorter[first], shorter[last]) & KEY_BITS
             by_key = np.argsort(keys)  # in the order of the tables
             rank = np.empty(len(keys), np.int32)
             rank[by_key] = np.arange(len(keys))
