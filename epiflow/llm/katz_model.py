@@ -32,11 +32,11 @@ from epiflow.session import fresh_dir, hadoop_files
 
 # A chunk ends with the document that brings it to this many tokens. A chunk sends at most one row to each
 # range and no empty ones, so there are never more rows than distinct sequences in the chunks.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_500_000
 RANGE_TOKENS = 1_000_000
-# Hashes of longer sequences keep 56 bits, which saves an eighth of what is sent. An unseen sequence is taken
-# for a seen one once in 70,000 times if there are a trillion of them.
-KEY_BITS = np.uint64(2**64 - 2**8)
+# Hashes of longer sequences are as long as it takes for an unseen one to be taken for a seen one at most
+# once in 2 ** SURE_BITS times, whatever the size of the corpus.
+SURE_BITS = 20
 # Stands for a NULL id inside the chunks.
 NO_ID = -(2**63)
 # Counts up to this are discounted by Good-Turing; higher ones lose SMALL_DISCOUNT.
@@ -104,7 +104,7 @@ class Chunk:
     word before its first. Where a text has too few words before a token, ``at[m]`` is -1.
     """
 
-    def __init__(self, row: dict, order: int):
+    def __init__(self, row: dict, order: int, kept_bits: np.uint64):
         self.ids, self.lengths = unpacked(row["ids"], np.int64), unpacked(row["lengths"], np.int32)
         self.training = unpacked(row["training"], np.uint8).astype(bool)
         self.doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
@@ -122,7 +122,7 @@ class Chunk:
             whole = place >= m - 2
             pairs, which = np.unique(before[whole].astype(np.int64) * len(shorter) + ends[whole], return_inverse=True)
             first, last = (part.astype(np.int32) for part in np.divmod(pairs, len(shorter)))
-            keys = mixed(shorter[first], shorter[last]) & KEY_BITS
+            keys = mixed(shorter[first], shorter[last]) & kept_bits
             by_key = np.argsort(keys)  # in the order of the tables
             rank = np.empty(len(keys), np.int32)
             rank[by_key] = np.arange(len(keys))
@@ -255,9 +255,10 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
     n_all, n_docs, occurrences = _sizes(chunks, order)
     n_train = occurrences[1]
     parts = n_all // RANGE_TOKENS + 1
+    kept_bits = np.uint64(2**64 - 2 ** max(0, 64 - SURE_BITS - n_all.bit_length()))
 
     def send(row: dict, wanted: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-        c = Chunk(row, wanted[-1])
+        c = Chunk(row, wanted[-1], kept_bits)
         shorter = c.totals(row, wanted[0] - 1)[0].get(wanted[0] - 1)
         for m in wanted:
             sent = c.sent(m, shorter)
@@ -282,7 +283,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
                 unknown = float(left_over) / n_train if n_train else 1.0
 
     def score(row: dict) -> Iterator[pa.RecordBatch]:
-        c = Chunk(row, order)
+        c = Chunk(row, order, kept_bits)
         totals, owned = c.totals(row, order)
         words = totals[1][:-1]
         chances = {1: np.where(words > 0, discounted(words, kept[1]) / max(1, n_train), unknown)}
@@ -291,10 +292,8 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
         open_ = np.ones(len(c.doc), bool)  # tokens without a probability so far
         contexts, left, covered, waits, event_doc, event_context = ([] for _ in range(6))
         for m in range(2, order + 1):
-            before = totals[m - 1][c.first[m]]
-            seen = totals[m] >= least_count(m)
-            stays = np.where(seen, discounted(totals[m], kept[m]), 0)
-            chances[m] = np.where(seen, stays / np.maximum(before, 1), np.nan)
+            before = np.maximum(totals[m - 1][c.first[m]], 1)
+            chances[m] = np.where(totals[m] >= least_count(m), discounted(totals[m], kept[m]) / before, 0)
         for m in range(order, 1, -1):
             first, n = c.first[m], len(c.keys[m - 1])
             before = totals[m - 1][first]
@@ -307,7 +306,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
             # Unseen followers wait for their context's backoff weight.
             event = at[(~seen & splits)[c.at[m][at]]]
             mine = owned[m] & splits
-            lost = totals[m][mine] - np.where(seen, discounted(totals[m], kept[m]), 0)[mine]
+            lost = totals[m][mine] - np.where(seen[mine], discounted(totals[m][mine], kept[m]), 0)
             own_left = np.bincount(first[mine], lost / before[mine], n)
             mine &= seen
             own_covered = np.bincount(first[mine], chances[m - 1][c.last[m][mine]], n)
