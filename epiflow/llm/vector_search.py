@@ -71,7 +71,7 @@ def _packed(vectors: DataFrame, packs: int) -> DataFrame:
         return pa.table(dict(zip(("pack", "terms", "ids", "codes"), map(list, zip(*rows, strict=True)), strict=True)))
 
     number = F.pmod(F.xxhash64("id"), F.lit(packs)).alias("pack")
-    return vectors.select(number, "id", "values").groupBy("pack").applyInArrow(pack, "pack long, terms long, ids binary, codes binary")
+    return vectors.select(number, "id", "values").repartition(packs, "pack").groupBy("pack").applyInArrow(pack, "pack long, terms long, ids binary, codes binary")
 
 
 def nearest(vectors: DataFrame, every: int, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -102,6 +102,8 @@ def nearest(vectors: DataFrame, every: int, k: int, id_col: str = "vec_id", vect
                 codes = [np.frombuffer(row[c], np.float64).reshape(-1, row["terms"]) if row["terms"] else np.zeros((len(i), 0)) for c, i in (("queries", own), ("codes", ids))]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, top_scores(own, codes[0], ids, codes[1], k))), ["query_id", "vec_id", "score"])
 
-    found = queries.join(_packed(usable, segments), ["pack", "terms"]).mapInArrow(score, "query_id long, vec_id long, score long")
+    # Every segment gets a copy of all queries. Spark's size estimate misses these copies and would have the
+    # driver collect them for a broadcast.
+    found = queries.hint("merge").join(_packed(usable, segments), ["pack", "terms"]).mapInArrow(score, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

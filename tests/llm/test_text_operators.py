@@ -21,6 +21,7 @@ from epiflow.llm import archive, compression_quality, katz_model, likelihood_rul
 from epiflow.llm.components import connected_components
 from epiflow.llm.queries import PIECE_MODEL, piece_model
 from epiflow.llm.words import word_count
+from tests.test_plans import plan
 
 SCHEMA = "doc_id long, text string, source string, score string, id string, size string"
 
@@ -189,6 +190,8 @@ def test_vector_search_equals_brute_force(spark):
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert got == want
     assert vector_search.nearest(frame.limit(0), every=50, k=5).count() == 0
+    # The driver never collects the copies of the queries.
+    assert "Broadcast" not in plan(vector_search.nearest(frame, every=50, k=5))
 
 
 def test_classifier_and_rules_on_labelled_text(spark, nothing):
