@@ -68,14 +68,16 @@ def suggested_names(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     # Spellings with the same key are looked for, and found, once.
     targets = known.groupBy(location_key("location").alias("key")).agg(F.min("location").alias("first"), F.count(F.lit(1)).alias("n"))
+    # A name has hundreds of marks. Spark's size estimate misses that and would have the driver collect them.
     candidates = (
         lost.select("lost_key").distinct().select("lost_key", _marks(F.col("lost_key"), MAX_EDITS).alias("mark"))
-        .join(targets.select("key", "first", "n", _marks(F.col("key"), 0).alias("mark")), "mark")
-        .select("lost_key", "key", "first", "n").distinct()
+        .join(targets.select("key", _marks(F.col("key"), 0).alias("mark")).hint("merge"), "mark")
+        .select("lost_key", "key").distinct()
     )
     nearest = (
         candidates.withColumn("distance", F.levenshtein("lost_key", "key", MAX_EDITS))
         .where(F.col("distance") >= 0)
+        .join(targets, "key")
         .groupBy("lost_key", "distance")
         .agg(F.min("first").alias("suggestion"), F.sum("n").alias("n_nearest"))
         .groupBy("lost_key")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import unicodedata
 from itertools import combinations
 
 from epiflow.operators.arrivals import RECENT_DAYS, known_cases, nowcast
 from epiflow.operators.names import LONG_NAME, suggested_names
 from epiflow.operators.shared_runs import RUN_LINES, shared_runs
+from tests.test_plans import plan
 
 REPORTS = "location string, date date, new_cases long, reported_at timestamp"
 DAY = dt.date(2020, 3, 1)
@@ -94,6 +96,8 @@ def test_names_are_found_within_two_edits(spark):
         want.add((name, min(best), near[0][0], len(best)) if best else (name, None, None, 0))
     assert set(map(tuple, suggested_names(reports, lookup).collect())) == want
     assert suggested_names(reports, lookup.limit(0)).where("n_nearest = 0").count() == len(lost | known)
+    # The driver never collects the names' marks.
+    assert re.search(r"SortMergeJoin.*\nLeft keys \[1\]: \[mark#", plan(suggested_names(reports, lookup)))
 
 
 def longest_common_run(a: list[str], b: list[str]) -> int:
