@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 from epiflow.functions import day_number, location_key
 from epiflow.operators.population import per_million, share_if_small
 from epiflow.operators.totals import daily_counts
+from epiflow.session import tasks_for
 
 # A count is implausible above this many times the usual count.
 IMPLAUSIBLE_FACTOR = 100
 
 
-def reported_days(reports: DataFrame) -> DataFrame:
-    """``location, days, n_rows``: each location's reported days with their counts, NULLs as 0."""
+def reported_days(reports: DataFrame, tasks: int) -> DataFrame:
+    """``location, days, n_rows``: each location's reported days with their counts, NULLs as 0.
+
+    Locations are spread over ``tasks`` tasks, and stay so for what is done with their days.
+    """
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("new_cases", "new_deaths")]
-    return daily_counts(reports).groupBy("location").agg(
+    rows = reports.select("location", "date", "new_cases", "new_deaths").repartition(tasks, "location", "date")
+    return daily_counts(rows).repartition(tasks, "location").groupBy("location").agg(
         F.collect_list(F.struct("date", *counts)).alias("days"), F.sum("n_rows").alias("n_rows")
     )
 
@@ -57,9 +62,11 @@ def harmonized_series(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     Returns ``location_key, date, location, new_cases, new_deaths, cumulative_cases, population,
     cases_per_million``.
     """
+    tasks = tasks_for(reports)
     merged = (
-        reported_days(reports)
+        reported_days(reports, tasks)
         .withColumn("location_key", location_key("location"))
+        .repartition(tasks, "location_key")
         .groupBy("location_key")
         .agg(
             F.min(F.struct(-F.col("n_rows"), "location"))["location"].alias("location"),
@@ -91,7 +98,7 @@ def high_incidence(reports: DataFrame, lookup: DataFrame, weekly_per_100k: int =
     peak_date, peak_incidence``; the peak is the first day with the most cases in its week.
     """
     populated = share_if_small(lookup.where("population > 0").select("location", "population"))
-    daily = every_day(reported_days(reports).join(populated, "location"), "location", "population")
+    daily = every_day(reported_days(reports, tasks_for(reports)).join(populated, "location"), "location", "population")
     by_day = Window.partitionBy("location").orderBy("date")
     high = daily.withColumn("week_cases", F.sum("new_cases").over(by_day.rowsBetween(-6, 0))).where(
         F.col("week_cases") * 100_000 >= F.col("population") * weekly_per_100k

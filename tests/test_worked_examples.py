@@ -9,6 +9,7 @@ import datetime as dt
 
 import pytest
 
+from epiflow import session
 from epiflow.operators import files, population, quality, series, totals
 from epiflow.plans import reports as line_reports
 from epiflow.sources.lines import stored_rejects, stored_rows, write_parsed_lines
@@ -226,3 +227,11 @@ def test_forecast_beats_repeating_the_last_week(spark, data_root, cutoff):
             ours += abs(forecast - actual[location, date])
             plain += abs(actual.get((location, date - back), 0) - actual[location, date])
     assert 0 < ours < plain
+
+
+def test_daily_series_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    feed = reports(spark, [("2020-01-01", f"L{i % 40}", 1, 0, ARRIVAL) for i in range(200)])
+    lookup = population.population_lookup(pops(spark, [(i, f"L{i}", "N", 1000) for i in range(40)]))
+    for result in (series.harmonized_series(feed, lookup), series.high_incidence(feed, lookup)):
+        assert result.rdd.getNumPartitions() == 20 and result.count() == 40
