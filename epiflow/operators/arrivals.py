@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epiflow.functions import utc_day_number
 from epiflow.schema import WORLD
+from epiflow.session import tasks_for
 
 # Days before a cut-off that are still incomplete enough to be estimated.
 RECENT_DAYS = 14
@@ -43,9 +44,11 @@ def known_cases(figures: DataFrame, reports: DataFrame) -> DataFrame:
     known_day = F.struct(
         F.greatest("date", arrival_day()).alias("day"), F.col("new_cases").alias("known"), F.lit(0).cast("bigint").alias("cases")
     )
+    tasks = tasks_for(reports, rows_each=2)
     steps = (
         reports.where(F.col("location").isNotNull() & F.col("date").isNotNull() & F.col("new_cases").isNotNull())
         .select("location", F.inline(F.array(day, known_day)))
+        .repartition(tasks, "location", "day")
         .groupBy("location", "day")
         .agg(F.sum("known").alias("known"), F.sum("cases").alias("cases"))
         .withColumn("figure", F.lit(None).cast("struct<figure_id: bigint, published: bigint>"))
@@ -60,6 +63,7 @@ def known_cases(figures: DataFrame, reports: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("location").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         steps.unionByName(asked)
+        .repartition(tasks, "location")
         .withColumn("known_cases", F.sum("known").over(so_far))
         .withColumn("all_cases", F.sum("cases").over(so_far))
         .where(F.col("figure").isNotNull())

@@ -8,6 +8,7 @@ import re
 import unicodedata
 from itertools import combinations
 
+from epiflow import session
 from epiflow.operators.arrivals import RECENT_DAYS, known_cases, nowcast
 from epiflow.operators.names import LONG_NAME, suggested_names
 from epiflow.operators.shared_runs import RUN_LINES, shared_runs
@@ -37,6 +38,14 @@ def test_cases_are_known_from_their_arrival(spark):
     assert got == {1: (5, 5), 2: (5, 5), 3: (112, -2), 4: (0, 0), 5: (0, 0), 6: (110, 0)}
 
 
+def test_known_cases_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    reports = spark.createDataFrame([(f"L{i % 40}", DAY, 1, at(0)) for i in range(200)], REPORTS)
+    figures = spark.createDataFrame([(1, "L1", DAY, 10)], "figure_id long, location string, as_of date, cumulative_cases long")
+    got = known_cases(figures, reports)
+    assert got.rdd.getNumPartitions() == 40 and got.first().known_cases == 5
+
+
 def test_nowcast_comes_closer_than_the_reported_counts(spark):
     rng = random.Random(7)
     rows, cutoff = [], DAY + dt.timedelta(80)
