@@ -44,6 +44,8 @@ LARGEST_DISCOUNTED = 5
 SMALL_DISCOUNT = 0.01
 # The unseen followers of a context together have at least this probability after the shorter one.
 SMALLEST_REST = 1e-12
+# Shares of followers are only subtracted from 1, so they are rounded to about the smallest rest.
+COVERED_STEP = 2.0**-40
 
 # A word can't be a line break, so these two stand for no word.
 END, START = hashes([b"\n", b"\r"])
@@ -59,6 +61,15 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.tobytes(), kind)
 
 
+def packed_sorted(keys: np.ndarray) -> bytes:
+    """Compress ascending hashes by the steps between them, which are shorter than the hashes."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
     fields = [field.split() for field in schema.split(", ")]
@@ -66,7 +77,7 @@ def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(c), kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], [name for name, _ in fields])
 
 
-CHUNK = "chunk string, ids binary, lengths binary, training binary, words binary, tokens binary"
+CHUNK = "chunk string, ids binary, lengths binary, training binary, words binary, by_use binary, tokens binary"
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
@@ -78,8 +89,12 @@ def tokenized(docs: DataFrame) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+            # Tokens are stored as ranks by use: most are small numbers, which compress better.
+            by_use = np.argsort(-np.bincount(tokens), kind="stable").astype(np.int32)
+            rank = np.empty(len(words), np.int32)
+            rank[by_use] = np.arange(len(words))
             facts = (np.array(ids, np.int64), np.array([len(t) for t in texts], np.int32), np.array(training, np.uint8))
-            return _table([(f"{part}-{number}", *map(packed, (*facts, words, tokens.astype(np.int32))))], CHUNK)
+            return _table([(f"{part}-{number}", *map(packed, facts), packed_sorted(words), packed(by_use), packed(rank[tokens]))], CHUNK)
 
         for batch in batches:
             for own, text, trains in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
@@ -110,7 +125,7 @@ class Chunk:
         self.doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
         starts = np.cumsum(self.lengths) - self.lengths
         place = np.arange(len(self.doc)) - starts[self.doc]
-        words, tokens = unpacked(row["words"], np.uint64), unpacked(row["tokens"], np.int32)
+        words, tokens = unpacked_sorted(row["words"]), unpacked(row["by_use"], np.int32)[unpacked(row["tokens"], np.int32)]
         self.keys, self.at = {1: np.append(words, START)}, {1: tokens}
         self.first: dict[int, np.ndarray] = {}
         self.last: dict[int, np.ndarray] = {}
@@ -154,7 +169,7 @@ class Chunk:
             sent = self.sent(m, totals.get(m - 1))
             totals[m] = self.counts(m).astype(np.float64)
             owned[m] = totals[m] > 0
-            totals[m][sent] = _joined(row[f"answers{m}"], "totals", np.float64)
+            totals[m][sent] = _joined(row[f"answers{m}"], "totals", np.int64)
             owned[m][sent] = _joined(row[f"answers{m}"], "owned", np.uint8) > 0
         return totals, owned
 
@@ -167,21 +182,23 @@ def _sent(level: int, parts: int, chunk: str, keys: np.ndarray, values: np.ndarr
     """Sorted keys with two values each, cut into hash ranges. Only ``asked`` keys get an answer."""
     edges = np.searchsorted(keys, (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64))
     cuts = [0, *edges.tolist(), len(keys)]
-    return [(level, i, chunk, *(packed(v[a:b]) for v in (keys, values, more, asked))) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return [(level, i, chunk, packed_sorted(keys[a:b]), *(packed(v[a:b]) for v in (values, more, asked))) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
 def _added(table: pa.Table) -> pa.Table:
     """Add up one hash range over all chunks, and answer each chunk.
 
-    ``owned`` marks, of the chunks that sent a key, the one that is to account for it.
+    ``owned`` marks, of the chunks that sent a key, the one that is to account for it. Totals are whole
+    numbers, except those of the backoff weights (level 0).
     """
     rows = table.to_pylist()
-    keys = [unpacked(r["keys"], np.uint64) for r in rows]
+    keys = [unpacked_sorted(r["keys"]) for r in rows]
     distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     totals, more = (np.bincount(place, np.concatenate([unpacked(r[c], kind) for r in rows]), len(distinct)) for c, kind in (("values", np.float32), ("more", np.float64)))
     owned = np.zeros(len(place), np.uint8)
     owned[first] = 1
     spectrum = [*np.bincount(np.minimum(totals, LARGEST_DISCOUNTED + 2).astype(np.int64), minlength=LARGEST_DISCOUNTED + 3).tolist(), int(totals.sum())]
+    totals = totals if rows[0]["level"] == 0 else totals.astype(np.int64)
     out, start = [], 0
     for r, own in zip(rows, keys, strict=True):
         asked = unpacked(r["asked"], np.uint8).astype(bool)
@@ -325,6 +342,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
         keys, own_left, own_covered, asked = (np.concatenate(values)[by_key] for values in (contexts, left, covered, waits))
         place = np.empty(int(asked.sum()), np.int32)
         place[(np.cumsum(np.concatenate(waits)) - 1)[by_key[asked > 0]]] = np.arange(len(place))
+        own_covered = np.round(own_covered / COVERED_STEP) * COVERED_STEP  # further digits only take up space
 
         def per_doc(values: np.ndarray) -> np.ndarray:
             return np.bincount(c.doc, values, len(c.ids))
@@ -332,9 +350,10 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
         facts = (
             c.ids, (~c.training).astype(np.uint8), c.lengths, per_doc(words[c.at[1]] > 0).astype(np.int32),
             per_doc(np.log10((words + 1) / (n_train + n_words + 1))[c.at[1]]), per_doc(result),
-            np.concatenate(event_doc), place[np.concatenate(event_context)], keys, own_left.astype(np.float32), own_covered, asked,
+            np.concatenate(event_doc), place[np.concatenate(event_context)],
         )
-        yield _table([(row["chunk"], *map(packed, facts))], SCORED)
+        weights = (own_left.astype(np.float32), own_covered, asked)
+        yield _table([(row["chunk"], *map(packed, facts), packed_sorted(keys), *map(packed, weights))], SCORED)
 
     unweighted = _stored(known.mapInArrow(_each_row(score), SCORED), f"{work}/unweighted")
     files, place_of = hadoop_files(docs.sparkSession, work)
@@ -342,8 +361,8 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
         files.delete(place_of(f"{work}/{done}"), True)
 
     def send_contexts(row: dict) -> Iterator[pa.RecordBatch]:
-        values = (unpacked(row[c], kind) for c, kind in (("contexts", np.uint64), ("left", np.float32), ("covered", np.float64), ("asked", np.uint8)))
-        yield _table(_sent(0, parts, row["chunk"], *values), SENT)
+        values = (unpacked(row[c], kind) for c, kind in (("left", np.float32), ("covered", np.float64), ("asked", np.uint8)))
+        yield _table(_sent(0, parts, row["chunk"], unpacked_sorted(row["contexts"]), *values), SENT)
 
     contexts = unweighted.select("chunk", "contexts", "left", "covered", "asked").mapInArrow(_each_row(send_contexts), SENT)
     weights = _answers(contexts.groupBy("level", "part").applyInArrow(_added, BACK), 0)

@@ -226,6 +226,13 @@ def test_text_statistics():
     assert likelihood_rules.text_statistics(None) == (0, 0, 0, 0, 0)
 
 
+def test_sorted_hashes_take_less_space_than_plain_ones():
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 300_000, np.uint64))
+    for some in (keys, keys[:1], keys[:0]):
+        assert (katz_model.unpacked_sorted(katz_model.packed_sorted(some)) == some).all()
+    assert len(katz_model.packed_sorted(keys)) < 0.97 * len(katz_model.packed(keys))
+
+
 def test_katz_model_scores_documents_without_an_id(spark):
     docs = spark.createDataFrame([(None, "a b a"), (1, "a b a"), (None, None)], "doc_id long, text string")
     rows = katz_model.scored(docs, F.lit(True)).collect()
