@@ -7,6 +7,7 @@ import contextlib
 import io
 
 from epiflow.plans import catalog
+from epiflow.streaming import keyed_table
 
 
 def plan(df) -> str:
@@ -55,3 +56,13 @@ def test_doubling_time_runs_python_only_on_daily_averages(spark, data_root):
     python_at = tree.index("FlatMapGroupsInPandas")
     assert python_at < tree.index("Window") < tree.index("HashAggregate")
     assert "BatchEvalPython" not in tree
+
+
+def test_streamed_tables_are_read_without_sorting(spark, scratch):
+    batches = [[("A", 1, 5), ("B", 1, 7)], [("A", 2, None)]]  # made up for the test
+    for batch_id, rows in enumerate(batches):
+        keyed_table.write_batch(spark.createDataFrame(rows, "location string, cases long, deaths long"), batch_id, f"{scratch}/table")
+    current = keyed_table.read_latest(spark, f"{scratch}/table", ["location"], ["cases", "deaths"])
+    p = plan(current)
+    assert "Sort" not in p
+    assert sorted(map(tuple, current.collect())) == [("A", 2, None), ("B", 1, 7)]
